@@ -19,17 +19,23 @@ from tambo.functions.quantiles import exact_percentiles
 from tambo.sources.tables import DELIVERY_COLUMNS
 
 REASONS = ("null_producer", "null_litres", "unknown_area")
+# Columns the rollups need; the dedup carries only these through its shuffle
+# (the free-text remark can be hundreds of words long).
+ROLLUP_COLUMNS = ["delivery_id", "company_code", "producer_id", "area_code", "collected_on", "recorded_at", "litres", "price_per_litre"]
 
 
-def latest_records(deliveries: DataFrame) -> DataFrame:
+def latest_records(deliveries: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per delivery id: the latest ``recorded_at``, then the largest litres.
 
     ``max`` over a struct compares field by field with nulls lowest, so a null
-    litres value loses a tie; exact copies are the same struct.
+    litres value loses a tie; exact copies are the same struct. Remaining ties
+    are broken by the other carried columns. ``columns`` limits what is
+    carried (default: all).
     """
-    rest = [c for c in DELIVERY_COLUMNS if c not in ("delivery_id", "recorded_at", "litres")]
+    columns = columns or DELIVERY_COLUMNS
+    rest = [c for c in columns if c not in ("delivery_id", "recorded_at", "litres")]
     best = F.max(F.struct("recorded_at", "litres", *rest)).alias("_r")
-    return deliveries.groupBy("delivery_id").agg(best).select("delivery_id", "_r.*").select(*DELIVERY_COLUMNS)
+    return deliveries.groupBy("delivery_id").agg(best).select("delivery_id", "_r.*").select(*columns)
 
 
 def first_records(deliveries: DataFrame) -> DataFrame:
@@ -45,18 +51,20 @@ def known_areas(area_codes: DataFrame) -> DataFrame:
 
 def with_reason(records: DataFrame, area_codes: DataFrame) -> DataFrame:
     """Attach the quarantine reason (null when the record is usable)."""
+    cols = records.columns
     df = records.join(known_areas(area_codes), "area_code", "left")
     reason = (
         F.when(F.col("producer_id").isNull(), "null_producer")
         .when(F.col("litres").isNull(), "null_litres")
         .when(F.col("area_code").isNull() | F.col("_known").isNull(), "unknown_area")
     )
-    return df.withColumn("reason", reason).select(*DELIVERY_COLUMNS, "reason")
+    return df.withColumn("reason", reason).select(*cols, "reason")
 
 
-def clean_deliveries(deliveries: DataFrame, area_codes: DataFrame) -> DataFrame:
+def clean_deliveries(deliveries: DataFrame, area_codes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest revision of each delivery, minus quarantined records."""
-    return with_reason(latest_records(deliveries), area_codes).where(F.col("reason").isNull()).select(*DELIVERY_COLUMNS)
+    columns = columns or DELIVERY_COLUMNS
+    return with_reason(latest_records(deliveries, columns), area_codes).where(F.col("reason").isNull()).select(*columns)
 
 
 def validation_counts(deliveries: DataFrame, flagged: DataFrame) -> dict[str, int]:

@@ -21,7 +21,8 @@ def areas(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, base: str) -> DataFrame:
-    return D.clean_deliveries(raw(spark, base), areas(spark, base))
+    """Usable deliveries with the columns the rollups read."""
+    return D.clean_deliveries(raw(spark, base), areas(spark, base), D.ROLLUP_COLUMNS)
 
 
 def validate_deliveries(spark: SparkSession, base: str, out_dir: str) -> dict[str, int]:
@@ -44,7 +45,7 @@ def delivery_validation(spark: SparkSession, base: str, out_dir: str | None = No
 
 
 def weekly_rollup(spark: SparkSession, base: str) -> DataFrame:
-    return D.weekly_rollup(D.latest_records(raw(spark, base)), read_table(spark, base, "event_weeks"))
+    return D.weekly_rollup(D.latest_records(raw(spark, base), D.ROLLUP_COLUMNS), read_table(spark, base, "event_weeks"))
 
 
 def delivery_monthly_facts(spark: SparkSession, base: str) -> DataFrame:
@@ -56,7 +57,7 @@ def producer_monthly_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def event_week_impact(spark: SparkSession, base: str) -> DataFrame:
-    return D.event_impact(D.latest_records(raw(spark, base)), read_table(spark, base, "event_weeks"))
+    return D.event_impact(D.latest_records(raw(spark, base), D.ROLLUP_COLUMNS), read_table(spark, base, "event_weeks"))
 
 
 def producer_churn(spark: SparkSession, base: str) -> DataFrame:
