@@ -2,9 +2,10 @@
 
 ``start_first_record_dedup`` keeps the first record of every delivery id as
 records arrive (in ``recorded_at`` order) and appends it to a clean table.
-The per-id state says only "already emitted"; an event-time timeout drops it
-once the watermark has passed the longest revision delay, so state stays
-bounded by the ids of that window, not by history.
+Each micro-batch takes the earliest record per id with a JVM aggregate and
+drops ids already emitted by the batches of the last revision window (a
+revision or a re-sent copy arrives within it), so the work per batch is
+bounded by that window, not by history.
 
 ``start_weekly_rollup`` reads the clean table as a stream, sends records that
 arrive after their week's deadline (week start + 14 days) to a side table and
@@ -18,63 +19,89 @@ committed batch ended, without losing or repeating rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tambo.functions.columns import week_monday
 from tambo.sources.tables import DELIVERIES, DELIVERY_COLUMNS
 
 # Longest expected delay of a revision after the first record.
 REVISION_WINDOW = "61 days"
-REVISION_WINDOW_MS = 61 * 24 * 3600 * 1000
 # A week's records count when they arrive before week start + this many days.
 WEEK_DEADLINE_DAYS = 14
 
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
+BATCH_INDEX = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("min_recorded", T.TimestampNTZType()),
+    T.StructField("max_recorded", T.TimestampNTZType()),
+])
+CLEAN_SCHEMA = T.StructType(list(DELIVERIES.fields) + [T.StructField("batch_id", T.LongType())])
 
 
 def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(DELIVERIES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
-
-
-def _first_record(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    first = rows.sort_values("recorded_at", kind="stable").head(1)
-    state.update((True,))
-    ts = pd.Timestamp(first["_event"].iloc[0])
-    state.setTimeoutTimestamp(int(ts.value // 1_000_000) + REVISION_WINDOW_MS)
-    yield first[DELIVERY_COLUMNS]
-
-
-def first_records_stream(stream: DataFrame) -> DataFrame:
-    """The first record of every delivery id (exact copies are the same record)."""
-    events = stream.withColumn("_event", F.col("recorded_at").cast("timestamp")).withWatermark("_event", REVISION_WINDOW)
-    return events.groupBy("delivery_id").applyInPandasWithState(
-        _first_record, DELIVERIES, _SEEN, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    return reader.option("recursiveFileLookup", "true").parquet(landing)
+
+
+def _first_per_id(batch: DataFrame) -> DataFrame:
+    """Earliest record of each id within one batch (a partial aggregate, JVM-side)."""
+    rest = [c for c in DELIVERY_COLUMNS if c not in ("delivery_id", "recorded_at")]
+    first = F.min(F.struct("recorded_at", *rest)).alias("_r")
+    return batch.groupBy("delivery_id").agg(first).select("delivery_id", "_r.*").select(*DELIVERY_COLUMNS)
+
+
+def _dedup_batch(spark: SparkSession, clean_dir: str, index_dir: str):
+    """Process one micro-batch: keep ids not emitted before, write them idempotently.
+
+    Earlier output is consulted only for batches whose records reach back into
+    the revision window before this batch's earliest record; the batch index
+    (one row per batch) tells which, and partition pruning reads only those.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        first = _first_per_id(batch).persist()
+        bounds = first.agg(F.min("recorded_at"), F.max("recorded_at")).first()
+        if bounds[0] is None:
+            first.unpersist()
+            return
+        index = spark.read.schema(BATCH_INDEX).parquet(index_dir)
+        window_start = F.lit(bounds[0]).cast("timestamp_ntz") - F.expr(f"INTERVAL {REVISION_WINDOW}")
+        recent = [r["batch_id"] for r in index.where((F.col("batch_id") != batch_id) & (F.col("max_recorded") >= window_start)).collect()]
+        new = first
+        if recent:
+            seen = spark.read.schema(CLEAN_SCHEMA).parquet(clean_dir).where(F.col("batch_id").isin(recent)).select("delivery_id")
+            new = first.join(seen, "delivery_id", "left_anti")
+        opts = {"partitionOverwriteMode": "dynamic"}
+        new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.options(**opts).mode("overwrite").partitionBy("batch_id").parquet(clean_dir)
+        spark.createDataFrame([(batch_id, bounds[0], bounds[1])], BATCH_INDEX).write.options(**opts).mode(
+            "overwrite").partitionBy("batch_id").parquet(index_dir)
+        first.unpersist()
+
+    return run
 
 
 def start_first_record_dedup(spark: SparkSession, landing: str, clean_dir: str, checkpoint: str,
                              files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Continuously append first records to the clean delivery table."""
-    out = first_records_stream(delivery_stream(spark, landing, files_per_batch))
-    writer = out.writeStream.format("parquet").option("path", clean_dir).option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Continuously append first records to the clean delivery table.
+
+    The clean table is partitioned by ``batch_id``; a batch replayed after a
+    failure rewrites exactly its own partition, so no id is emitted twice.
+    """
+    index_dir = f"{checkpoint}/batch_index"
+    for path, schema in ((clean_dir, CLEAN_SCHEMA), (index_dir, BATCH_INDEX)):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(path)
+    w = delivery_stream(spark, landing, files_per_batch).writeStream.foreachBatch(_dedup_batch(spark, clean_dir, index_dir))
+    w = w.option("checkpointLocation", f"{checkpoint}/stream")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
+def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
+    """The clean delivery table written by :func:`start_first_record_dedup`."""
+    return spark.read.schema(CLEAN_SCHEMA).parquet(clean_dir).select(*DELIVERY_COLUMNS)
 
 
 def _with_deadline(stream: DataFrame) -> DataFrame:
