@@ -9,6 +9,8 @@ expressions, so it runs in codegen on every partition.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,3 +69,25 @@ def weekly_rows(lines: DataFrame) -> DataFrame:
 def weekly_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that did not parse, with file name, line number, reason and text."""
     return scan_lines(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "text")
+
+
+def read_weekly_lines(spark, folder: str, pattern: str = "*.txt") -> DataFrame:
+    """Lines ``(file_name, line_no, line)`` of the weekly text files under ``folder``.
+
+    Each file is read whole (they are small summaries) and split on line
+    feeds, keeping carriage returns and a byte-order mark for the parser to
+    remove; ``line_no`` counts from 1 and ``file_name`` is relative to
+    ``folder``. A final empty line after the last line feed is kept, as the
+    files carry it.
+    """
+    files = (
+        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+        .text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("_path"), "value")
+    )
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:"
+    prefix = re.sub(scheme, "", folder.rstrip("/")).lstrip("/") + "/"
+    bare = F.regexp_replace(F.regexp_replace(F.col("_path"), scheme, ""), "^/+", "")
+    rel = F.when(F.startswith(bare, F.lit(prefix)), F.substring(bare, len(prefix) + 1, 1 << 20)).otherwise(bare)
+    return files.select(rel.alias("file_name"), F.posexplode(F.split("value", "\n", -1)).alias("_i", "line")).select(
+        "file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line"
+    )

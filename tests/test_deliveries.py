@@ -126,3 +126,18 @@ def test_weekly_scan_matches_python(spark, sf):
            for r in W.weekly_rows(lines).collect()}
     assert got == expected
     assert {(r["file_name"], r["line_no"]) for r in W.weekly_quarantine(lines).collect()} == bad
+
+
+def test_weekly_text_files_round_trip(spark, tmp_path):
+    lines = spark.read.parquet(data("sf0.01") + "/weekly_files.parquet").collect()
+    by_file: dict[str, list] = {}
+    for r in lines:
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    for name, rows in by_file.items():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("\n".join(text for _, text in sorted(rows)).encode("utf-8"))
+    back = W.read_weekly_lines(spark, str(tmp_path))
+    got = {(r["file_name"], r["line_no"], r["line"]) for r in back.collect()}
+    assert got == {(r["file_name"], r["line_no"], r["line"]) for r in lines}
+    assert W.weekly_rows(back).count() == W.weekly_rows(spark.createDataFrame(lines)).count()
