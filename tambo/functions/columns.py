@@ -129,3 +129,42 @@ def csv_text(c: str | Column, sep: str = ";") -> Column:
     x = col(c)
     quoted = F.concat(F.lit('"'), F.replace(x, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(x.rlike(f'[{sep}"\r\n]'), quoted).otherwise(x)
+
+
+# Rational approximation of the standard normal quantile (after Acklam):
+# coefficients of the central region (A, B) and of the tails (C, D), and the
+# probability where the tails begin.
+PROBIT_A = (-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02, 1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00)
+PROBIT_B = (-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02, 6.680131188771972e01, -1.328068155288572e01)
+PROBIT_C = (-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00, -2.549671010388333e00, 4.374664141464968e00, 2.938163982698783e00)
+PROBIT_D = (7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00, 3.754408661907416e00)
+PROBIT_LOW = 0.02425
+
+
+def _horner(coefs, x: Column) -> Column:
+    acc = F.lit(coefs[0])
+    for c in coefs[1:]:
+        acc = acc * x + F.lit(c)
+    return acc
+
+
+def normal_quantile(p: str | Column) -> Column:
+    """Standard normal quantile of a probability in (0, 1).
+
+    Relative error is below 1e-8 for 0.02425 <= p <= 0.97575 and below 1e-5
+    in the tails, ample for Q-Q plot positions.
+    """
+    p = col(p)
+    q_low = F.sqrt(-2 * F.log(p))
+    q_high = F.sqrt(-2 * F.log(1 - p))
+    tail_low = _horner(PROBIT_C, q_low) / (_horner(PROBIT_D, q_low) * q_low + 1)
+    tail_high = -_horner(PROBIT_C, q_high) / (_horner(PROBIT_D, q_high) * q_high + 1)
+    q = p - 0.5
+    r = q * q
+    central = _horner(PROBIT_A, r) * q / (_horner(PROBIT_B, r) * r + 1)
+    return (
+        F.when((p <= 0) | (p >= 1), F.lit(None).cast("double"))
+        .when(p < PROBIT_LOW, tail_low)
+        .when(p > 1 - PROBIT_LOW, tail_high)
+        .otherwise(central)
+    )

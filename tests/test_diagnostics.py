@@ -133,3 +133,31 @@ def test_residual_diagnostics_numpy(spark, sf01):
         lb = n * (n + 2) * sum(ac[k] ** 2 / (n - k) for k in range(1, 11))
         assert r["lb"] == pytest.approx(lb)
         assert r["jb_p"] == pytest.approx(np.exp(-r["jb"] / 2))
+
+
+def test_normal_quantile_matches_stdlib(spark):
+    from statistics import NormalDist
+
+    from tambo.functions.columns import normal_quantile
+
+    ps = [1e-6, 0.001, 0.02, 0.02425, 0.1, 0.3, 0.5, 0.7, 0.975, 0.999, 1 - 1e-6]
+    df = spark.createDataFrame([(p,) for p in ps], "p double")
+    got = [r[0] for r in df.select(normal_quantile("p")).collect()]
+    for p, q in zip(ps, got):
+        exact = NormalDist().inv_cdf(p)
+        tol = 1e-8 if 0.02425 <= p <= 0.97575 else 1e-5
+        assert q == pytest.approx(exact, rel=tol, abs=1e-12)
+
+
+def test_residual_points_numpy(spark, sf01):
+    from statistics import NormalDist
+
+    pts = P.residual_plot_points(spark, sf01).toPandas()
+    for code, g in pts.groupby("company_code"):
+        e = g.sort_values("residual")["residual"].to_numpy()
+        z = (g["residual"] - g["residual"].mean()) / g["residual"].std()
+        assert np.allclose(np.sort(z.to_numpy()), np.sort(g["z"].to_numpy()))
+        n = len(e)
+        expected = [NormalDist().inv_cdf((i + 0.5) / n) for i in range(n)]
+        assert np.allclose(g.sort_values("residual")["theoretical"].to_numpy(), expected, rtol=1e-5)
+        assert g["bin"].between(1, 10).all() and (g["bin"] == 10).any() and (g["bin"] == 1).any()
