@@ -67,13 +67,33 @@ def clean_deliveries(deliveries: DataFrame, area_codes: DataFrame, columns: list
     return with_reason(latest_records(deliveries, columns), area_codes).where(F.col("reason").isNull()).select(*columns)
 
 
-def validation_counts(deliveries: DataFrame, flagged: DataFrame) -> dict[str, int]:
-    """Counts of exact copies, revisions and quarantined records (one small job each)."""
-    raw = deliveries.count()
-    distinct_rows = deliveries.groupBy(*DELIVERY_COLUMNS).count().count()
-    ids = flagged.count()
-    quarantined = flagged.where(F.col("reason").isNotNull()).count()
-    return {"rows": raw, "copies": raw - distinct_rows, "revisions": distinct_rows - ids, "quarantined": quarantined}
+def validated(deliveries: DataFrame, area_codes: DataFrame) -> DataFrame:
+    """Latest record per id with its quarantine reason and copy/revision counts.
+
+    Exact copies collapse first (a partial aggregate on all columns), then one
+    aggregate per id picks the latest record and counts the rows (``_rows``)
+    and distinct records (``_records``) behind it, so the counts need no
+    second pass over the raw table.
+    """
+    distinct = deliveries.groupBy(*DELIVERY_COLUMNS).agg(F.count("*").alias("_copies"))
+    rest = [c for c in DELIVERY_COLUMNS if c not in ("delivery_id", "recorded_at", "litres")]
+    per_id = distinct.groupBy("delivery_id").agg(
+        F.max(F.struct("recorded_at", "litres", *rest)).alias("_r"),
+        F.sum("_copies").alias("_rows"),
+        F.count("*").alias("_records"),
+    ).select("delivery_id", "_r.*", "_rows", "_records")
+    flagged = with_reason(per_id.select(*DELIVERY_COLUMNS, "_rows", "_records"), area_codes)
+    return flagged
+
+
+def validation_counts(flagged: DataFrame) -> dict[str, int]:
+    """Rows, exact copies, revisions and quarantined records, in one aggregate."""
+    r = flagged.agg(
+        F.sum("_rows").alias("rows"), F.sum("_records").alias("records"), F.count("*").alias("ids"),
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
+    ).first()
+    rows, records, ids = (r["rows"] or 0), (r["records"] or 0), r["ids"]
+    return {"rows": rows, "copies": rows - records, "revisions": records - ids, "quarantined": r["quarantined"]}
 
 
 def weekly_rollup(records: DataFrame, event_weeks: DataFrame) -> DataFrame:

@@ -28,11 +28,10 @@ def clean(spark: SparkSession, base: str) -> DataFrame:
 def validate_deliveries(spark: SparkSession, base: str, out_dir: str) -> dict[str, int]:
     """Write the clean delivery table and the quarantine (with reasons); return counts."""
     ensure_checkpoint_dir(spark)
-    deliveries = raw(spark, base)
-    flagged = D.with_reason(D.latest_records(deliveries), areas(spark, base)).checkpoint(eager=True)
+    flagged = D.validated(raw(spark, base), areas(spark, base)).checkpoint(eager=True)
     store.write_table(flagged.where(F.col("reason").isNull()).select(*DELIVERY_COLUMNS), f"{out_dir}/clean")
-    store.write_table(flagged.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine")
-    counts = D.validation_counts(deliveries, flagged)
+    store.write_table(flagged.where(F.col("reason").isNotNull()).select(*DELIVERY_COLUMNS, "reason"), f"{out_dir}/quarantine")
+    counts = D.validation_counts(flagged)
     print(f"delivery_validation: {counts}")
     return counts
 

@@ -141,3 +141,13 @@ def test_weekly_text_files_round_trip(spark, tmp_path):
     got = {(r["file_name"], r["line_no"], r["line"]) for r in back.collect()}
     assert got == {(r["file_name"], r["line_no"], r["line"]) for r in lines}
     assert W.weekly_rows(back).count() == W.weekly_rows(spark.createDataFrame(lines)).count()
+
+
+def test_validation_counts(spark, sf01):
+    raw = P.raw(spark, sf01)
+    counts = D.validation_counts(D.validated(raw, P.areas(spark, sf01)))
+    n = raw.count()
+    distinct = raw.distinct().count()
+    ids = raw.select("delivery_id").distinct().count()
+    assert counts["rows"] == n and counts["copies"] == n - distinct and counts["revisions"] == distinct - ids
+    assert counts["quarantined"] == ids - P.clean(spark, sf01).count()
