@@ -71,14 +71,15 @@ def load_reports(spark: SparkSession, base: str, facts_path: str, out_dir: str,
     checked = spark.read.parquet(f"{out_dir}/file_status")
     store.write_table(checked.where("status <> 'ok'"), f"{out_dir}/quarantine")
     store.write_table(R.crosswalk_rejects(c, a, checked), f"{out_dir}/crosswalk_rejects")
+    store.write_table(R.edition_facts(c, a, checked, how), f"{out_dir}/edition_rows")
+    edition_rows = spark.read.schema(MONTHLY_FACTS).parquet(f"{out_dir}/edition_rows").select(*R.FACT_ORDER)
     stored = store.read_stored(spark, facts_path, MONTHLY_FACTS)
-    rows = R.newer_than_mark(R.edition_facts(c, a, checked, how), stored)
-    store.write_table(rows, f"{out_dir}/appended")
+    store.write_table(R.newer_than_mark(edition_rows, stored), f"{out_dir}/appended")
     appended = spark.read.schema(MONTHLY_FACTS).parquet(f"{out_dir}/appended").select(*R.FACT_ORDER)
     for r in R.control_totals(appended).orderBy("period").collect():
         print(f"load {r['period']}: rows={r['rows']} volume={r['volume']} price={r['price']}")
     store.append_rows(appended.select(*[f.name for f in MONTHLY_FACTS.fields]), facts_path)
-    again = R.newer_than_mark(R.edition_facts(c, a, checked, how), store.read_stored(spark, facts_path, MONTHLY_FACTS)).count()
+    again = R.newer_than_mark(edition_rows, store.read_stored(spark, facts_path, MONTHLY_FACTS)).count()
     print(f"load_reports: {appended.count()} rows appended; a rerun would append {again}")
     return appended
 
