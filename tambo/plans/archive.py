@@ -16,7 +16,7 @@ from tambo.operators import archive as A
 from tambo.operators import series as S
 from tambo.session import new_work_dir
 from tambo.sources import store
-from tambo.sources.tables import FORECAST_ARCHIVE, MONTHLY_FACTS, read_table, table_path
+from tambo.sources.tables import FORECAST_ARCHIVE, MONTHLY_FACTS, read_table
 
 DEFAULT_RUN = "Pronostico datos 2023-01"
 ACTUAL_END = dt.date(2023, 6, 30)
