@@ -161,3 +161,19 @@ def test_residual_points_numpy(spark, sf01):
         expected = [NormalDist().inv_cdf((i + 0.5) / n) for i in range(n)]
         assert np.allclose(g.sort_values("residual")["theoretical"].to_numpy(), expected, rtol=1e-5)
         assert g["bin"].between(1, 10).all() and (g["bin"] == 10).any() and (g["bin"] == 1).any()
+
+
+@pytest.mark.parametrize("model", ["additive", "multiplicative"])
+def test_components_rebuild_the_series(spark, sf01, model):
+    rows = G.decompose(company_series(spark, sf01), ["company_code"], model).where("trend is not null").collect()
+    assert rows
+    for r in rows:
+        rebuilt = r["trend"] + r["seasonal"] + r["resid"] if model == "additive" else r["trend"] * r["seasonal"] * r["resid"]
+        assert rebuilt == pytest.approx(r["observed"], rel=1e-9)
+    seasonal = {}
+    for r in rows:
+        seasonal.setdefault(r["company_code"], {})[r["period"].month] = r["seasonal"]
+    for idx in seasonal.values():
+        assert len(idx) == 12
+        target = 0.0 if model == "additive" else 12.0
+        assert sum(idx.values()) == pytest.approx(target, abs=1e-6)

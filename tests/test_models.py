@@ -153,3 +153,11 @@ def test_search_has_24_candidates_and_one_choice(spark):
 def test_queries_run(spark, name):
     df = getattr(P, name)(spark, data("sf0.001"))
     assert df.count() >= 0
+
+
+def test_holdout_values_do_not_change_the_fit(spark):
+    good = list(planted(60, 11))
+    changed = good[:54] + [v * 3 for v in good[54:]]
+    a = P.fit_models(_frame(spark, {"A": good}), ["company_code"], 6).where("target = 'volume'").first()["params"]
+    b = P.fit_models(_frame(spark, {"A": changed}), ["company_code"], 6).where("target = 'volume'").first()["params"]
+    assert a == b
