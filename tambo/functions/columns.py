@@ -19,6 +19,7 @@ ACTUAL_LABEL = "Dato Real"
 
 
 def col(c: str | Column) -> Column:
+    """A Column from a name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 

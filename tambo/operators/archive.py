@@ -40,6 +40,7 @@ def select_run(archive: DataFrame, name: str, ts: dt.datetime | None = None) ->
 
 
 def run_match(name: str, ts: dt.datetime | None = None) -> Column:
+    """True for archive rows of the named run (and execution, when ``ts`` is given)."""
     cond = F.col("run_name") == F.lit(name)
     if ts is not None:
         cond = cond & (F.col("run_ts") == F.lit(ts).cast("timestamp_ntz"))
@@ -52,6 +53,7 @@ def without_run(archive: DataFrame, name: str, ts: dt.datetime | None = None) ->
 
 
 def date_range_match(a: dt.date | str, b: dt.date | str) -> Column:
+    """True for rows whose period lies in the inclusive range; false for a null period."""
     cond = F.col("period").between(F.lit(a).cast("date"), F.lit(b).cast("date"))
     return F.coalesce(cond, F.lit(False))
 

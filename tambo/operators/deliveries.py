@@ -46,6 +46,7 @@ def first_records(deliveries: DataFrame) -> DataFrame:
 
 
 def known_areas(area_codes: DataFrame) -> DataFrame:
+    """Area codes of the crosswalk, flagged, broadcast when proven small."""
     return broadcast_if_small(area_codes.select("area_code").distinct().withColumn("_known", F.lit(True)))
 
 
@@ -210,6 +211,7 @@ def top_companies(clean: DataFrame, k: int = 5) -> DataFrame:
 
 
 def delay_hours() -> F.Column:
+    """Hours from the start of the collection day to the arrival of the record."""
     start = F.col("collected_on").cast("timestamp_ntz")
     return F.timestamp_diff("MICROSECOND", start, F.col("recorded_at")) / F.lit(3.6e9)
 

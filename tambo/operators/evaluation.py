@@ -105,6 +105,7 @@ def score(preds: DataFrame, keys: Sequence[str], candidate: str = "candidate_id"
 
 
 def holdout_scores(series: DataFrame, keys: Sequence[str], cutoff="2021-12-31") -> DataFrame:
+    """Scores of the three simple candidates on the rows after ``cutoff``."""
     split = S.split_by_date(series, cutoff, keys)
     preds = candidate_predictions(split, series, keys)
     trained = split.where(F.col("split") == "train").select(*keys).distinct()

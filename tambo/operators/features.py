@@ -32,11 +32,13 @@ SEASONAL_PERIOD_OPTIONS = (4, 6, 12)
 
 
 def feature_name(fn: str, period: float, k: int) -> str:
+    """Column-safe feature name such as 'cos_182_5_k2'."""
     p = f"{period:g}".replace(".", "_")
     return f"{fn}_{p}_k{k}"
 
 
 def all_features() -> list[tuple[str, str, float, int]]:
+    """``(name, function, period, order)`` of the 18 Fourier terms."""
     return [(feature_name(fn, p, k), fn, p, k) for p in FOURIER_PERIODS for k in FOURIER_ORDERS for fn in ("sin", "cos")]
 
 
@@ -80,6 +82,7 @@ def feature_correlation(recipe: DataFrame, series: DataFrame, keys: Sequence[str
 
 
 def correlation_screen(corr: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """Features whose absolute correlation reaches ``threshold`` (null r dropped)."""
     return corr.where(F.abs("r") >= threshold)
 
 

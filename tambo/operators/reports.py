@@ -30,14 +30,17 @@ FACT_ORDER = ["company_code", "region", "period", "volume", "area_name", "area_c
 
 
 def file_name(path: str | Column = "file_path") -> Column:
+    """Last path component of a file path."""
     return F.regexp_extract(F.col(path) if isinstance(path, str) else path, r"([^/]*)$", 1)
 
 
 def file_kind() -> Column:
+    """'volume' for volume workbooks, else 'price', from the file name."""
     return F.when(F.startswith(file_name(), F.lit("volumen")), "volume").otherwise("price")
 
 
 def published_date() -> Column:
+    """Publication date encoded in the file name."""
     return F.try_to_date(F.regexp_extract("file_path", r"(\d{4}_\d{2}_\d{2})\.xlsx$", 1), "yyyy_MM_dd")
 
 
@@ -75,6 +78,7 @@ def file_status(cells: DataFrame) -> DataFrame:
 
 
 def ok_files(status: DataFrame) -> DataFrame:
+    """Paths of files with status 'ok', broadcast when proven small."""
     return broadcast_if_small(status.where(F.col("status") == "ok").select("file_path"))
 
 

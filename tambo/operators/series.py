@@ -214,4 +214,5 @@ def high_watermark(facts: DataFrame) -> DataFrame:
 
 
 def daily_rate(volume: str, period: str = "period") -> F.Column:
+    """A volume divided by the days of its month."""
     return F.try_divide(F.col(volume), days_in_month(period))

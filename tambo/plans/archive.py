@@ -23,10 +23,12 @@ ACTUAL_END = dt.date(2023, 6, 30)
 
 
 def archive(spark: SparkSession, base: str) -> DataFrame:
+    """The stored forecast archive."""
     return read_table(spark, base, "forecast_archive")
 
 
 def actuals(spark: SparkSession, base: str, actual_end=ACTUAL_END) -> DataFrame:
+    """Company monthly series from 2010 up to ``actual_end``, the actuals of the report."""
     return S.rollup_series(read_table(spark, base, "monthly_facts"), ["company_code"], S.DEFAULT_START, actual_end)
 
 
@@ -36,6 +38,7 @@ def forecast_consolidated(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Every archived forecast paired with its actual month, with errors."""
     return A.forecast_errors(actuals(spark, base), archive(spark, base))
 
 
@@ -68,18 +71,22 @@ def forecast_report(spark: SparkSession, base: str, out_dir: str | None = None)
 
 
 def run_extent(spark: SparkSession, base: str) -> DataFrame:
+    """First and last month of the actuals and of each run, per company."""
     return A.run_extent(forecast_consolidated(spark, base))
 
 
 def relabel_run(spark: SparkSession, base: str) -> DataFrame:
+    """Report label of every stored run name."""
     return A.relabel_runs(archive(spark, base))
 
 
 def run_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per run execution and executions per run, to spot repeated runs."""
     return A.run_audit(archive(spark, base))
 
 
 def select_run(spark: SparkSession, base: str, name: str = DEFAULT_RUN, ts: dt.datetime | None = None) -> DataFrame:
+    """One execution of a named run: the given one, else each company's latest."""
     return A.select_run(archive(spark, base), name, ts)
 
 
@@ -134,18 +141,22 @@ def export_report_csv(spark: SparkSession, base: str, out_dir: str | None = None
 
 
 def report_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Error table with percent, millions and month-name display columns."""
     return A.report_labels(forecast_errors(spark, base))
 
 
 def target_consistency(spark: SparkSession, base: str) -> DataFrame:
+    """How far each daily forecast departs from its monthly forecast per day."""
     return A.target_consistency(archive(spark, base))
 
 
 def forecast_error_by_horizon(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy of archived forecasts by months ahead."""
     return A.error_by_horizon(forecast_errors(spark, base))
 
 
 def accuracy_table(spark: SparkSession, base: str) -> DataFrame:
+    """MAE, RMSE, MAPE, SMAPE, MASE and R squared per archived execution."""
     return A.accuracy(forecast_errors(spark, base))
 
 

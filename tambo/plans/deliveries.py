@@ -13,10 +13,12 @@ from tambo.sources.tables import DELIVERY_COLUMNS, read_table
 
 
 def raw(spark: SparkSession, base: str) -> DataFrame:
+    """The raw delivery records."""
     return read_table(spark, base, "deliveries")
 
 
 def areas(spark: SparkSession, base: str) -> DataFrame:
+    """The area crosswalk."""
     return read_table(spark, base, "area_codes")
 
 
@@ -44,42 +46,52 @@ def delivery_validation(spark: SparkSession, base: str, out_dir: str | None = No
 
 
 def weekly_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly company totals in the layout of the weekly files, with the strike flag."""
     return D.weekly_rollup(D.latest_records(raw(spark, base), D.ROLLUP_COLUMNS), read_table(spark, base, "event_weeks"))
 
 
 def delivery_monthly_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly company-by-area facts built from delivery records."""
     return D.monthly_facts(clean(spark, base), areas(spark, base))
 
 
 def producer_monthly_series(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly litres, deliveries and days of every producer."""
     return D.producer_series(clean(spark, base))
 
 
 def event_week_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Volume of each disruption week against the four weeks before it."""
     return D.event_impact(D.latest_records(raw(spark, base), D.ROLLUP_COLUMNS), read_table(spark, base, "event_weeks"))
 
 
 def producer_churn(spark: SparkSession, base: str) -> DataFrame:
+    """Active, new and lost producers per company and month."""
     return D.producer_churn(clean(spark, base))
 
 
 def top_companies_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """The five largest companies of each month with their shares."""
     return D.top_companies(clean(spark, base), 5)
 
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """How late delivery records arrive, per company (exact 95th percentile)."""
     return D.late_arrivals(raw(spark, base))
 
 
 def area_price_spread(spark: SparkSession, base: str) -> DataFrame:
+    """Area weighted prices against the national price of each month."""
     return D.price_spread(delivery_monthly_facts(spark, base))
 
 
 def approx_distinct_producers(spark: SparkSession, base: str) -> DataFrame:
+    """HyperLogLog estimate of distinct producers per company and month."""
     return D.approx_distinct_producers(raw(spark, base))
 
 
 def approx_litres_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Sketch-based median, 90th and 99th percentile of litres per company."""
     return D.approx_litres_quantiles(raw(spark, base))
 
 

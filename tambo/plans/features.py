@@ -13,48 +13,59 @@ KEYS = ["company_code"]
 
 
 def fourier_features(spark: SparkSession, base: str) -> DataFrame:
+    """The 18 slow Fourier terms for every company series row."""
     return X.fourier_features(company_series(spark, base), KEYS)
 
 
 def feature_recipe(spark: SparkSession, base: str) -> DataFrame:
+    """The 12 kept terms, with the time step learned on training months only."""
     return X.feature_recipe(S.split_last_n(company_series(spark, base), KEYS, 6), KEYS)
 
 
 def feature_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation of each kept term with the volume of each company."""
     series = company_series(spark, base)
     return X.feature_correlation(X.feature_recipe(S.split_last_n(series, KEYS, 6), KEYS), series, KEYS)
 
 
 def correlation_screen(spark: SparkSession, base: str) -> DataFrame:
+    """Kept terms whose absolute correlation reaches 0.3."""
     return X.correlation_screen(feature_correlation(spark, base), 0.3)
 
 
 def parameter_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Every company paired with the 24 smoothing candidates."""
     return X.parameter_grid(facts(spark, base).select("company_code").distinct())
 
 
 def calibrate(spark: SparkSession, base: str) -> DataFrame:
+    """Seasonal-naive holdout predictions and residuals on the last six months."""
     return E.calibrate(company_series(spark, base), KEYS, 6)
 
 
 def holdout_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """History and holdout predictions with 95% bands."""
     series = company_series(spark, base)
     return E.holdout_forecast(series, E.calibrate(series, KEYS, 6), KEYS)
 
 
 def holdout_error_pct(spark: SparkSession, base: str) -> DataFrame:
+    """Relative holdout error of the seasonal-naive and naive forecasts."""
     return E.holdout_error_pct(company_series(spark, base), KEYS, 6)
 
 
 def holdout_scores(spark: SparkSession, base: str) -> DataFrame:
+    """RMSPE, RMSE and MAPE of simple candidates after 2021-12-31."""
     return E.holdout_scores(company_series(spark, base), KEYS, "2021-12-31")
 
 
 def best_model(spark: SparkSession, base: str) -> DataFrame:
+    """The winning simple candidate per company (lowest MAPE, nulls last)."""
     return E.best_model(holdout_scores(spark, base), KEYS)
 
 
 def naive_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Rolling-origin naive forecasts one to three months ahead."""
     return E.naive_backtest(company_series(spark, base), KEYS)
 
 

@@ -16,18 +16,22 @@ from tambo.sources.tables import MONTHLY_FACTS, read_table
 
 
 def cells(spark: SparkSession, base: str) -> DataFrame:
+    """The decoded report cells."""
     return read_table(spark, base, "report_cells")
 
 
 def areas(spark: SparkSession, base: str) -> DataFrame:
+    """The area crosswalk."""
     return read_table(spark, base, "area_codes")
 
 
 def facts(spark: SparkSession, base: str) -> DataFrame:
+    """The stored monthly fact table."""
     return read_table(spark, base, "monthly_facts")
 
 
 def status(spark: SparkSession, base: str) -> DataFrame:
+    """Validation status of every report file."""
     return R.file_status(cells(spark, base))
 
 
@@ -41,14 +45,17 @@ def report_file_check(spark: SparkSession, base: str, out_dir: str | None = None
 
 
 def volume_cells_long(spark: SparkSession, base: str) -> DataFrame:
+    """Volume sheets of valid files as one row per area and month."""
     return R.volume_cells_long(cells(spark, base), areas(spark, base), status(spark, base))
 
 
 def price_cells_long(spark: SparkSession, base: str) -> DataFrame:
+    """Price sheets of valid files as one row per area and month."""
     return R.price_cells_long(cells(spark, base), areas(spark, base), status(spark, base))
 
 
 def crosswalk_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Report spellings missing from the crosswalk, with the cells they drop."""
     return R.crosswalk_rejects(cells(spark, base), areas(spark, base), status(spark, base))
 
 
@@ -108,10 +115,12 @@ def ingest_reports_inner(spark: SparkSession, base: str, facts_path: str | None
 
 
 def load_control_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per-month rows and plain sums of what the next load would append."""
     return R.control_totals(new_fact_rows(spark, base, "left"))
 
 
 def report_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """How later editions revise published area-month volumes."""
     st = status(spark, base)
     return R.revisions(R.volume_cells_long(cells(spark, base), areas(spark, base), st), st)
 

@@ -39,6 +39,7 @@ DEFAULT_BACKFILL = _month_ends(dt.date(2022, 6, 1), dt.date(2023, 5, 1))
 
 
 def run_name(cutoff: dt.date) -> str:
+    """Archive name of the run for a cutoff, e.g. 'Pronostico datos 2023-06'."""
     return f"{RUN_PREFIX} {cutoff:%Y-%m}"
 
 
@@ -49,6 +50,7 @@ def holt_winters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def holt_winters_search(spark: SparkSession, base: str) -> DataFrame:
+    """All 24 smoothing candidates per company, scored, with the chosen one marked."""
     return FC.holt_winters_search(company_series(spark, base), KEYS, "2021-12-31")
 
 
@@ -209,11 +211,13 @@ def auto_sarima(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sarima_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Test-month forecasts of each company's seasonal ARIMA with 95% intervals."""
     series = company_series(spark, base)
     return FC.sarima_forecast(FC.sarima_fits(series, KEYS, "2021-12-31"), series, KEYS)
 
 
 def model_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Coefficients, standard errors and fit statistics of the per-company models."""
     series = company_series(spark, base)
     return FC.model_summary(FC.sarima_fits(series, KEYS, "2021-12-31"), FC.holt_winters(series, KEYS, "2021-12-31"), KEYS)
 

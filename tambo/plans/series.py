@@ -16,10 +16,12 @@ KEYS = ["company_code"]
 
 
 def facts(spark: SparkSession, base: str) -> DataFrame:
+    """The stored monthly fact table."""
     return read_table(spark, base, "monthly_facts")
 
 
 def company_series(spark: SparkSession, base: str, start=S.DEFAULT_START, end=S.DEFAULT_END) -> DataFrame:
+    """Monthly series of every company within the date range."""
     return S.rollup_series(facts(spark, base), KEYS, start, end)
 
 
@@ -34,54 +36,67 @@ def company_monthly_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stack_targets(spark: SparkSession, base: str) -> DataFrame:
+    """Both forecast targets of every company series in long form."""
     return S.stack_targets(company_series(spark, base), KEYS)
 
 
 def difference(spark: SparkSession, base: str) -> DataFrame:
+    """First differences of every company's monthly volume."""
     return S.difference(company_series(spark, base), KEYS)
 
 
 def series_tail(spark: SparkSession, base: str) -> DataFrame:
+    """The five latest months of every company series."""
     return S.series_tail(company_series(spark, base), KEYS, 5)
 
 
 def series_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar months missing inside every company's stored history."""
     return S.series_gaps(facts(spark, base), KEYS)
 
 
 def series_quality_status(spark: SparkSession, base: str) -> DataFrame:
+    """Quality status of every company series for the model jobs."""
     return S.series_quality(company_series(spark, base), KEYS)
 
 
 def future_frame(spark: SparkSession, base: str) -> DataFrame:
+    """The 13 months after each company's last stored month."""
     return S.future_frame(facts(spark, base), KEYS, 13)
 
 
 def calendar_parts(spark: SparkSession, base: str) -> DataFrame:
+    """Fact rows with year and month number."""
     return S.calendar_parts(facts(spark, base))
 
 
 def split_last_n(spark: SparkSession, base: str) -> DataFrame:
+    """Last six calendar months of each company series as holdout."""
     return S.split_last_n(company_series(spark, base), KEYS, 6)
 
 
 def split_by_date(spark: SparkSession, base: str) -> DataFrame:
+    """Each company series split at 2021-12-31."""
     return S.split_by_date(company_series(spark, base), "2021-12-31", KEYS)
 
 
 def split_by_fraction(spark: SparkSession, base: str) -> DataFrame:
+    """The first 80% of each company series' rows as training rows."""
     return S.split_by_fraction(company_series(spark, base), 0.2, KEYS)
 
 
 def table_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Row count and per-column type and non-null count of the fact table."""
     return S.table_profile(facts(spark, base))
 
 
 def rows_per_period(spark: SparkSession, base: str) -> DataFrame:
+    """Stored rows, companies and exact repeats per month."""
     return S.rows_per_period(facts(spark, base))
 
 
 def high_watermark(spark: SparkSession, base: str) -> DataFrame:
+    """Latest stored month of the fact table."""
     return S.high_watermark(facts(spark, base))
 
 

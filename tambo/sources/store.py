@@ -35,6 +35,7 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a stored Parquet table with its declared schema."""
     return spark.read.schema(schema).parquet(path)
 
 

@@ -36,6 +36,7 @@ _REF = re.compile(r"^([A-Z]+)(\d+)$")
 
 
 def column_index(letters: str) -> int:
+    """0-based column index of spreadsheet column letters ('A' is 0)."""
     n = 0
     for ch in letters:
         n = n * 26 + (ord(ch) - 64)

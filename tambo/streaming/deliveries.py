@@ -40,6 +40,7 @@ CLEAN_SCHEMA = T.StructType(list(DELIVERIES.fields) + [T.StructField("batch_id",
 
 
 def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Delivery records arriving as Parquet files under ``landing``."""
     reader = spark.readStream.schema(DELIVERIES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
