@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tambo.operators import archive as A
 from tambo.operators import series as S
+from tambo.plans.series import COMPANY_MONTHLY_SERIES_SQL
 from tambo.session import new_work_dir
 from tambo.sources import store
 from tambo.sources.tables import FORECAST_ARCHIVE, MONTHLY_FACTS, read_table
@@ -168,19 +169,7 @@ def _label(c: str) -> str:
     )
 
 
-_ACTUALS = """
-SELECT company_code, period,
-  CASE WHEN count(*) FILTER (WHERE volume IS NULL) > 0 THEN NULL ELSE sum(volume) END AS volume,
-  CASE WHEN count(*) FILTER (WHERE volume IS NULL) > 0
-         OR count(*) FILTER (WHERE volume <> 0 AND price IS NULL) > 0 THEN NULL
-       ELSE sum(price * volume) FILTER (WHERE volume <> 0)
-            / nullif(sum(volume) FILTER (WHERE volume <> 0), 0) END AS avg_price,
-  CASE WHEN count(*) FILTER (WHERE volume IS NULL) > 0 THEN NULL ELSE sum(volume) END
-       / day(last_day(period)) AS daily_volume
-FROM monthly_facts
-WHERE period BETWEEN DATE '2010-01-01' AND DATE '2023-06-30'
-GROUP BY company_code, period
-"""
+_ACTUALS = COMPANY_MONTHLY_SERIES_SQL
 
 FORECAST_CONSOLIDATED_SQL = f"""
 WITH a AS ({_ACTUALS})
