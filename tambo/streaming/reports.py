@@ -56,12 +56,15 @@ def edition_rows_after_marks(cells: DataFrame, areas: DataFrame, mark) -> tuple[
     return out.select(*APPENDED_COLUMNS), status
 
 
-def _process_batch(spark: SparkSession, areas_path: str, facts_path: str, out_dir: str, quarantine_dir: str):
+MARK_SCHEMA = T.StructType([T.StructField("mark", T.DateType())])
+
+
+def _process_batch(spark: SparkSession, areas_path: str, mark_dir: str, out_dir: str, quarantine_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         areas = spark.read.parquet(areas_path)
-        stored = spark.read.schema(MONTHLY_FACTS).parquet(facts_path).select("period")
+        start = spark.read.schema(MARK_SCHEMA).parquet(mark_dir).select(F.col("mark").alias("period"))
         appended = spark.read.schema(APPENDED_SCHEMA).parquet(out_dir).where(F.col("batch_id") != batch_id).select("period")
-        mark = stored.unionByName(appended).agg(F.max("period")).first()[0]
+        mark = start.unionByName(appended).agg(F.max("period")).first()[0]
         cells = batch.persist()
         rows, status = edition_rows_after_marks(cells, areas, mark)
         conf = {"partitionOverwriteMode": "dynamic"}
@@ -75,10 +78,20 @@ def _process_batch(spark: SparkSession, areas_path: str, facts_path: str, out_di
 
 def start_report_ingest(spark: SparkSession, landing: str, areas_path: str, facts_path: str, out_dir: str,
                         quarantine_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Stream arriving edition files into appended fact rows."""
+    """Stream arriving edition files into appended fact rows.
+
+    The fact table's mark is read once, when the stream is first started, and
+    kept as a one-row table beside the checkpoint; each batch then needs only
+    that row and the periods already appended, not a scan of the fact table.
+    """
     spark.createDataFrame([], APPENDED_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(out_dir)
+    mark_dir = f"{checkpoint}/start_mark"
+    spark.createDataFrame([], MARK_SCHEMA).write.mode("append").parquet(mark_dir)
+    if spark.read.schema(MARK_SCHEMA).parquet(mark_dir).limit(1).count() == 0:
+        mark = spark.read.schema(MONTHLY_FACTS).parquet(facts_path).agg(F.max("period").alias("mark"))
+        mark.write.mode("append").parquet(mark_dir)
     stream = spark.readStream.schema(REPORT_CELLS).option("maxFilesPerTrigger", 1).parquet(landing)
-    w = stream.writeStream.foreachBatch(_process_batch(spark, areas_path, facts_path, out_dir, quarantine_dir)).option(
+    w = stream.writeStream.foreachBatch(_process_batch(spark, areas_path, mark_dir, out_dir, quarantine_dir)).option(
         "checkpointLocation", checkpoint
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
