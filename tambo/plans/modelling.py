@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tambo.functions.columns import RUN_PREFIX
@@ -190,12 +190,17 @@ def develop_model(spark: SparkSession, base: str, holdout: int = 6, model_path:
     scored = preds.join(actual, [*KEYS, "target", "period"]).select(*KEYS, "target", "period", "actual", F.col("value").alias("prediction"))
     y, f = F.col("actual"), F.col("prediction")
     ok = scored.where(y.isNotNull() & f.isNotNull())
+    step = F.abs(y - F.lag(y).over(Window.partitionBy(*KEYS, "target").orderBy("period")))
+    ok = ok.withColumn("_step", step)
     e = y - f
+    n = F.count("*")
     acc = ok.groupBy(*KEYS, "target").agg(
-        F.count("*").alias("n_test"), F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
+        n.alias("n_test"), F.avg(F.abs(e)).alias("mae"), F.sqrt(F.avg(e * e)).alias("rmse"),
         (100 * F.avg(F.abs(F.try_divide(e, y)))).alias("mape_pct"),
         (100 * F.avg(F.try_divide(F.abs(e), (F.abs(y) + F.abs(f)) / 2))).alias("smape_pct"),
-    )
+        F.when(n >= 2, F.try_divide(F.avg(F.abs(e)), F.avg("_step"))).alias("mase"),
+        F.when(n >= 2, F.try_divide(F.regr_sxy(f, y), F.sqrt(F.regr_sxx(f, y) * F.regr_syy(f, y)))).alias("_r"),
+    ).withColumn("rsq", F.col("_r") * F.col("_r")).drop("_r")
     refit = fit_models(series, KEYS, None)
     path = model_path or f"{new_work_dir(spark, 'develop_model')}/models"
     stored = _store_models(spark, refit, path)
