@@ -151,3 +151,45 @@ def test_validation_counts(spark, sf01):
     ids = raw.select("delivery_id").distinct().count()
     assert counts["rows"] == n and counts["copies"] == n - distinct and counts["revisions"] == distinct - ids
     assert counts["quarantined"] == ids - P.clean(spark, sf01).count()
+
+
+def test_quarantine_reasons(spark):
+    # Made-up pickups: one usable, one without producer, one without litres, one with an unknown area.
+    t = dt.datetime(2021, 3, 2, 7)
+    base = dict(company_code="A", collected_on=dt.date(2021, 3, 1), recorded_at=t, fat_pct=3.5, price_per_litre=1000.0,
+                channel="ruta", remark=None)
+    rows = [
+        dict(delivery_id=1, producer_id=10, area_code=3, litres=50.0, **base),
+        dict(delivery_id=2, producer_id=None, area_code=3, litres=50.0, **base),
+        dict(delivery_id=3, producer_id=11, area_code=3, litres=None, **base),
+        dict(delivery_id=4, producer_id=12, area_code=99, litres=-5.0, **base),
+        dict(delivery_id=5, producer_id=13, area_code=None, litres=5.0, **base),
+    ]
+    from tambo.sources.tables import DELIVERIES
+
+    df = spark.createDataFrame([tuple(r[f.name] for f in DELIVERIES.fields) for r in rows], DELIVERIES)
+    areas = spark.createDataFrame([(3, "ALFA", "Alfa", "Alfa")], "area_code int, volume_label string, price_label string, area_name string")
+    got = {r["delivery_id"]: r["reason"] for r in D.with_reason(D.latest_records(df), areas).collect()}
+    assert got == {1: None, 2: "null_producer", 3: "null_litres", 4: "unknown_area", 5: "unknown_area"}
+
+
+def test_weekly_line_rules(spark):
+    # Made-up lines in the weekly file layout, with the quirks the parser must handle.
+    lines = [
+        ("semanal/entrenamiento_X.txt", 1, "\ufeffsemana;empresa;total_litros;min_fecha;max_fecha;cant_prod;dummy_paro\r"),
+        ("semanal/entrenamiento_X.txt", 2, "2021-01-04;X;1.352.767;2021-01-04;2021-01-10;507;0\r"),
+        ("semanal/entrenamiento_X.txt", 3, "11/01/2021;X;1300456;11/01/2021;17/01/2021;515;1"),
+        ("semanal/entrenamiento_X.txt", 4, "2021-01-18;X;1399865;2021-01-18;507;0"),
+        ("semanal/entrenamiento_X.txt", 5, "2021-02-30;X;1;2021-01-18;2021-01-24;507;0"),
+        ("semanal/entrenamiento_X.txt", 6, ""),
+        ("semanal/validacion_X.txt", 1, "2021-01-25;X;12a;2021-01-25;2021-01-31;500;0"),
+    ]
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    ok = {(r["file_name"], r["line_no"]): r for r in W.weekly_rows(df).collect()}
+    assert set(ok) == {("semanal/entrenamiento_X.txt", 2), ("semanal/entrenamiento_X.txt", 3)}
+    assert ok[("semanal/entrenamiento_X.txt", 2)]["volume"] == 1352767
+    assert ok[("semanal/entrenamiento_X.txt", 3)]["week"] == dt.date(2021, 1, 11)
+    assert ok[("semanal/entrenamiento_X.txt", 3)]["split"] == "train"
+    bad = {(r["file_name"], r["line_no"]): r["reason"] for r in W.weekly_quarantine(df).collect()}
+    assert bad == {("semanal/entrenamiento_X.txt", 4): "field_count", ("semanal/entrenamiento_X.txt", 5): "bad_field",
+                   ("semanal/validacion_X.txt", 1): "bad_field"}
