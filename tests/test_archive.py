@@ -57,7 +57,7 @@ def test_export_round_trip(spark, sf01):
     cons = P.forecast_consolidated(spark, sf01)
     store.export_csv(cons, out)
     raw = open([p for p in __import__("glob").glob(out + "/part-*")][0], encoding="utf-8").read()
-    assert raw.startswith("﻿company_code;period;avg_price;volume;daily_volume;run_name\n")
+    assert raw.startswith("\ufeffcompany_code;period;avg_price;volume;daily_volume;run_name\n")
     lines = [r["line"] for r in store.read_lines(spark, out).collect()]
     assert lines[0] == "company_code;period;avg_price;volume;daily_volume;run_name"
     assert len(lines) == cons.count() + 1
