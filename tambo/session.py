@@ -59,17 +59,20 @@ def build_session(app: str = "tambo", master: str | None = None, cpus: int | Non
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
-    run time; skew-join splitting handles hot companies. The UI stays off.
+    run time; skew-join splitting handles hot companies. The UI stays off. Only
+    a local session (``cpus`` given, or a ``local`` master) gets a shuffle
+    partition count sized to its cores; on a cluster the cluster's setting is
+    kept and adaptive execution coalesces from it.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     elif cpus:
         builder = builder.master(f"local[{cpus}]")
-    shuffle_parts = str(max(8, (cpus or 8)))
+    if cpus or (master or "").startswith("local"):
+        builder = builder.config("spark.sql.shuffle.partitions", str(max(8, cpus or 8)))
     return (
-        builder.config("spark.sql.shuffle.partitions", shuffle_parts)
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
