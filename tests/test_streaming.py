@@ -35,3 +35,21 @@ def test_first_record_kept_across_and_within_batches(spark, tmp_path):
     # a restart with nothing new adds nothing
     SD.start_first_record_dedup(spark, landing, clean, ckpt).awaitTermination()
     assert SD.read_clean(spark, clean).count() == 3
+
+
+def test_weekly_stream_splits_late_records(spark, tmp_path):
+    clean, out, late, ckpt = (str(tmp_path / n) for n in ("clean", "weekly", "late", "ckpt"))
+    monday = dt.date(2021, 3, 1)
+    rows = [
+        (1, "A", 11, 3, monday, dt.datetime(2021, 3, 2, 6), 10.0, 3.5, 1000.0, "ruta", None),
+        (2, "A", 12, 3, monday + dt.timedelta(days=2), dt.datetime(2021, 3, 14, 23), 5.0, 3.5, 1000.0, "ruta", None),
+        (3, "A", 12, 3, monday + dt.timedelta(days=3), dt.datetime(2021, 3, 15, 0), 7.0, 3.5, 1000.0, "ruta", None),
+        # made-up far-future record that moves the watermark past the week
+        (4, "Z", 1, 3, dt.date(2030, 1, 7), dt.datetime(2030, 1, 7, 6), 1.0, 3.5, 1000.0, "ruta", None),
+    ]
+    spark.createDataFrame(rows, DELIVERIES).coalesce(1).write.mode("append").parquet(clean)
+    for q in SD.start_weekly_rollup(spark, clean, out, late, ckpt):
+        q.awaitTermination()
+    weeks = {(r["company_code"], r["week"]): (r["volume"], r["deliveries"], r["producers"]) for r in spark.read.parquet(out).collect()}
+    assert weeks == {("A", monday): (15.0, 2, 2)}
+    assert [r["delivery_id"] for r in spark.read.parquet(late).collect()] == [3]
