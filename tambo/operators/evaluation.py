@@ -52,14 +52,28 @@ def holdout_forecast(series: DataFrame, calibrated: DataFrame, keys: Sequence[st
     return act.unionByName(pred)
 
 
+def pivot_models(preds: DataFrame, keys: Sequence[str], models: Sequence[str]) -> DataFrame:
+    """One column per model beside the keys and period; absent predictions are null.
+
+    ``preds`` holds long rows ``(keys, period, model, prediction)``. The model
+    names are given, so the pivot needs no extra pass to find them.
+    """
+    return preds.groupBy(*keys, "period").pivot("model", list(models)).agg(F.first("prediction"))
+
+
 def holdout_error_pct(series: DataFrame, keys: Sequence[str], n: int = 6) -> DataFrame:
     """Relative holdout error of the seasonal-naive and naive forecasts per month."""
     split = S.split_last_n(series, keys, n)
-    test = split.where(F.col("split") == "test")
-    rows = test.join(seasonal_naive(series, keys), [*keys, "period"], "left").join(last_training_value(split, keys), list(keys), "left")
-    actual = F.col("volume")
+    test = split.where(F.col("split") == "test").select(*keys, "period", F.col("volume").alias("actual"))
+    snaive = test.join(seasonal_naive(series, keys), [*keys, "period"]).select(
+        *keys, "period", F.lit("snaive").alias("model"), F.col("snaive").alias("prediction"))
+    naive = test.join(last_training_value(split, keys), list(keys)).select(
+        *keys, "period", F.lit("naive").alias("model"), F.col("naive").alias("prediction"))
+    wide = pivot_models(snaive.unionByName(naive), keys, ["snaive", "naive"])
+    rows = test.join(wide, [*keys, "period"], "left")
+    actual = F.col("actual")
     return rows.select(
-        *keys, "period", actual.alias("actual"), "snaive", "naive",
+        *keys, "period", "actual", "snaive", "naive",
         (F.try_divide(F.col("snaive"), actual) - 1).alias("snaive_err"),
         (F.try_divide(F.col("naive"), actual) - 1).alias("naive_err"),
     )
