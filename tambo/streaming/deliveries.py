@@ -14,7 +14,9 @@ aggregates the rest per company and week in a single stateful aggregation
 the next). The watermark is on the deadline, so each week is emitted exactly
 once, when no on-time record can still come.
 Both sinks are file sinks with checkpoints: a restart resumes where the last
-committed batch ended, without losing or repeating rows.
+committed batch ended, without losing or repeating rows. A stateful query
+fixes its number of state partitions from ``spark.sql.shuffle.partitions``
+when it first starts, so size that setting for the cluster beforehand.
 """
 
 from __future__ import annotations
