@@ -77,12 +77,14 @@ def _process_batch(spark: SparkSession, areas_path: str, mark_dir: str, out_dir:
 
 
 def start_report_ingest(spark: SparkSession, landing: str, areas_path: str, facts_path: str, out_dir: str,
-                        quarantine_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                        quarantine_dir: str, checkpoint: str, available_now: bool = True,
+                        files_per_batch: int | None = None) -> StreamingQuery:
     """Stream arriving edition files into appended fact rows.
 
     The fact table's mark is read once, when the stream is first started, and
     kept as a one-row table beside the checkpoint; each batch then needs only
     that row and the periods already appended, not a scan of the fact table.
+    A batch may hold many editions; they are applied in publication order.
     """
     spark.createDataFrame([], APPENDED_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(out_dir)
     mark_dir = f"{checkpoint}/start_mark"
@@ -90,7 +92,10 @@ def start_report_ingest(spark: SparkSession, landing: str, areas_path: str, fact
     if spark.read.schema(MARK_SCHEMA).parquet(mark_dir).limit(1).count() == 0:
         mark = spark.read.schema(MONTHLY_FACTS).parquet(facts_path).agg(F.max("period").alias("mark"))
         mark.write.mode("append").parquet(mark_dir)
-    stream = spark.readStream.schema(REPORT_CELLS).option("maxFilesPerTrigger", 1).parquet(landing)
+    reader = spark.readStream.schema(REPORT_CELLS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing)
     w = stream.writeStream.foreachBatch(_process_batch(spark, areas_path, mark_dir, out_dir, quarantine_dir)).option(
         "checkpointLocation", checkpoint
     )
