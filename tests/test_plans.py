@@ -26,7 +26,7 @@ RELATIONAL = [
     D.weekly_rollup, D.delivery_monthly_facts, D.producer_monthly_series, D.producer_churn, D.top_companies_by_month,
     D.event_week_impact, D.area_price_spread, D.approx_distinct_producers, D.approx_litres_quantiles,
     I.volume_cells_long, I.price_cells_long, I.crosswalk_rejects, I.report_revisions,
-    X.feature_correlation, X.holdout_scores, X.naive_backtest,
+    X.feature_correlation, X.holdout_scores, X.holdout_error_pct, X.naive_backtest,
     G.decompose_additive, G.acf, G.pacf, G.residual_diagnostics,
 ]
 
