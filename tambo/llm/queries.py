@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tambo.llm.bpe import encode_and_decode
 from tambo.llm.mixing import mix_sources
+from tambo.llm.near_duplicates import near_duplicates
 from tambo.llm.quality_model import score_quality
 from tambo.llm.quality_rules import clean_lines
 from tambo.llm.tokens import token_counts
@@ -69,7 +70,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
-    raise NotImplementedError
+    """The group of near copies that every document belongs to."""
+    return near_duplicates(documents(spark, base))
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
