@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tambo.llm.bpe import encode_and_decode
 from tambo.llm.mixing import mix_sources
 from tambo.llm.near_duplicates import near_duplicates
+from tambo.llm.passages import repeated_passages
 from tambo.llm.quality_model import score_quality
 from tambo.llm.quality_rules import clean_lines
 from tambo.llm.tokens import token_counts
@@ -78,5 +79,6 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     raise NotImplementedError
 
 
-def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
-    raise NotImplementedError
+def document_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Long passages of every document that an earlier document has too."""
+    return repeated_passages(documents(spark, base))
