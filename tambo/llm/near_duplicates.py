@@ -197,3 +197,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     named = named.join(roots, F.col("first") == F.col("node"), "left")
     component = F.when(F.col("doc").isNotNull(), F.coalesce("root", "first", "doc"))
     return named.select(F.col("doc").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` without those that have a near copy with a smaller id; rows without an id stay."""
+    groups = near_duplicates(docs, id_column, text_column)
+    copies = groups.where(F.col(id_column) != F.col("component_id")).select(id_column)
+    return docs.join(stored(copies, "near-copies"), id_column, "left_anti").select(*docs.columns)

@@ -79,21 +79,8 @@ class Discriminant:
         return 1 / (1 + np.exp(-np.clip((density[1] - density[0]) / x.shape[1], -700, 700)))
 
 
-def score_quality(
-    docs: DataFrame,
-    labels: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    label_column: str = "quality",
-    shrinkage: float = 0.1,
-) -> DataFrame:
-    """Quality score of every whole text, learnt from all labelled rows that are not held out.
-
-    Returns the id, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from
-    0.5 on). Null and empty texts have the statistics of a text without words.
-    Without labels every score is 0.5; with labels of one class only, that
-    class. Repeated rows each give a row.
-    """
+def measure_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The statistics of every whole text, in one column each."""
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
 
@@ -103,7 +90,13 @@ def score_quality(
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [id_column, *FEATURES])
 
     schema = f"`{id_column}` {id_type}, " + ", ".join(f"{f} double" for f in FEATURES)
-    measured = stored(rows.mapInArrow(measure, schema), "text-statistics")
+    return rows.mapInArrow(measure, schema)
+
+
+def learn_quality(
+    measured: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_column: str = "quality", shrinkage: float = 0.1
+) -> Discriminant:
+    """The discriminant of all labelled rows that are not held out; only sums reach the driver."""
     known = labels.select(labels[id_column], labels[label_column].cast("int").alias("_label")).where("_label in (0, 1)")
     products = [(a, b) for i, a in enumerate(FEATURES) for b in FEATURES[i:]]
     sums = (
@@ -123,7 +116,27 @@ def score_quality(
             i, j = FEATURES.index(a), FEATURES.index(b)
             square[i, j] = square[j, i] = row[f"{a}*{b}"]
         moments[row["_label"]] = (row["n"], np.array([row[f] for f in FEATURES]), square)
-    model = Discriminant(moments, shrinkage)
+    return Discriminant(moments, shrinkage)
+
+
+def score_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "quality",
+    shrinkage: float = 0.1,
+) -> DataFrame:
+    """Quality score of every whole text, learnt from all labelled rows that are not held out.
+
+    Returns the id, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from
+    0.5 on). Null and empty texts have the statistics of a text without words.
+    Without labels every score is 0.5; with labels of one class only, that
+    class. Repeated rows each give a row.
+    """
+    measured = stored(measure_texts(docs, id_column, text_column), "text-statistics")
+    model = learn_quality(measured, labels, id_column, label_column, shrinkage)
+    id_type = measured.schema[id_column].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,3 +147,17 @@ def score_quality(
     return scored.select(
         id_column, is_held_out(id_column).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def of_good_quality(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality"
+) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text scores 0.5 or more. No text is shuffled."""
+    model = learn_quality(measure_texts(docs, id_column, text_column), labels, id_column, label_column)
+    place = docs.columns.index(text_column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, column=place):
+            yield batch.filter(pa.array(model.score(text_statistics(batch.column(place))) >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tambo.llm.bpe import encode_and_decode
+from tambo.llm.html_text import extract_main_text
 from tambo.llm.mixing import mix_sources
 from tambo.llm.near_duplicates import near_duplicates
 from tambo.llm.passages import repeated_passages
@@ -15,6 +16,7 @@ from tambo.llm.quality_model import score_quality
 from tambo.llm.quality_rules import clean_lines
 from tambo.llm.tokens import token_counts
 from tambo.llm.toxicity import score_toxicity
+from tambo.llm.vector_search import top_inner_products
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -67,7 +69,8 @@ def document_toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
-    raise NotImplementedError
+    """The 20 embeddings with the highest inner product, for every twentieth embedding."""
+    return top_inner_products(spark.read.parquet(f"{base}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
 
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -76,7 +79,8 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
-    raise NotImplementedError
+    """The article text of every web page."""
+    return extract_main_text(spark.read.parquet(f"{base}/pages.parquet"))
 
 
 def document_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
