@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tambo.llm.store import stored
+from tambo.llm.store import discard, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = large.where("a != b").distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = stored(small.union(lowest).where("a != b").distinct(), "edges")
+        old, edges = edges, stored(small.union(lowest).where("a != b").distinct(), "edges")
+        discard(old)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))

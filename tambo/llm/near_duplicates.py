@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tambo.llm.components import connected_components
-from tambo.llm.store import stored
+from tambo.llm.store import discard, stored
 from tambo.llm.tokens import text_batches
 from tambo.llm.words import Words, mixed
 
@@ -156,8 +156,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         ).drop("following"),
         "shared-shingles",
     )
-    candidates = shared.select("doc").distinct()
-    wanted = texts.join(candidates, "doc", "left_semi")
+    prefixed, sums = sums, stored(sums.drop("prefix", "common"), "set-sizes")
+    discard(prefixed)
+    wanted = texts.join(shared.select("doc").distinct(), "doc", "left_semi")
     id_type = texts.schema["doc"].dataType.simpleString()
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,6 +172,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     links = stored(linked(to_centre.select(F.col("doc").alias("a"), F.col("centre").alias("b")).distinct(), sets), "links")
     roots = stored(connected_components(links), "roots")
+    discard(links)
 
     # Pairs that share a shingle but are not connected yet.
     bits = [F.get("bits", F.lit(i)).alias(f"b{i}") for i in range(PATTERN)]
@@ -178,7 +180,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rooted = rooted.select("shingle", "doc", "n", "place", F.coalesce("root", "doc").alias("root"))
     open_groups = rooted.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
     apart = rooted.join(open_groups.select("shingle"), "shingle", "left_semi")
-    apart = stored(apart.join(alone.select("doc", *bits), "doc"), "unconnected")
+    patterns = sums.join(classes.select(F.col("first").alias("doc"), "s1", "s2"), ["doc", "s1", "s2"], "left_semi")
+    apart = stored(apart.join(patterns.select("doc", *bits), "doc"), "unconnected")
     a, b = apart.alias("a"), apart.alias("b")
     differ = sum((F.bit_count(F.col(f"a.b{i}").bitwiseXOR(F.col(f"b.b{i}"))) for i in range(PATTERN)), F.lit(0))
     both = F.col("a.n") + F.col("b.n")
@@ -192,6 +195,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rest = stored(rest.select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct(), "pairs")
     tree = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
     roots = connected_components(tree.union(linked(rest, sets)))
+    discard(sets, rest, apart, shared)
 
     named = sums.select("doc", "n", "s1", "s2").join(classes, ["s1", "s2"], "left")
     named = named.join(roots, F.col("first") == F.col("node"), "left")
