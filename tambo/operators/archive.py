@@ -142,7 +142,7 @@ def error_by_horizon(errors: DataFrame) -> DataFrame:
 
 
 def accuracy(errors: DataFrame) -> DataFrame:
-    """MAE, RMSE, MAPE, SMAPE, MASE and R squared per archived execution."""
+    """MAE, RMSE, MAPE, SMAPE, MASE and R squared per archived execution; null below two pairs."""
     y, f = F.col("volume"), F.col("monthly_forecast")
     rows = errors.where(y.isNotNull() & f.isNotNull())
     w = Window.partitionBy(*EXECUTION).orderBy("period")
@@ -152,11 +152,11 @@ def accuracy(errors: DataFrame) -> DataFrame:
     mase_den = F.avg("_step")
     agg = rows.groupBy(*EXECUTION).agg(
         n.alias("n"),
-        F.avg(F.abs(e)).alias("mae"),
-        F.sqrt(F.avg(e * e)).alias("rmse"),
-        F.when(F.count_if(y == 0) == 0, 100 * F.avg(F.abs(F.try_divide(e, y)))).alias("mape_pct"),
+        F.when(n >= 2, F.avg(F.abs(e))).alias("mae"),
+        F.when(n >= 2, F.sqrt(F.avg(e * e))).alias("rmse"),
+        F.when((n >= 2) & (F.count_if(y == 0) == 0), 100 * F.avg(F.abs(F.try_divide(e, y)))).alias("mape_pct"),
         F.when(
-            F.count_if(F.abs(y) + F.abs(f) == 0) == 0,
+            (n >= 2) & (F.count_if(F.abs(y) + F.abs(f) == 0) == 0),
             100 * F.avg(F.try_divide(F.abs(e), (F.abs(y) + F.abs(f)) / 2)),
         ).alias("smape_pct"),
         F.when(n >= 2, F.try_divide(F.avg(F.abs(e)), mase_den)).alias("mase"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tambo.operators import series as S
@@ -127,10 +127,14 @@ def holdout_scores(series: DataFrame, keys: Sequence[str], cutoff="2021-12-31")
     return score(preds, keys, pairs=pairs).select(*keys, F.col("candidate_id").cast("int"), "n", "rmspe", "rmse", "mape")
 
 
+def score_rank(keys: Sequence[str], metric: str = "mape") -> Column:
+    """Rank of a candidate within its series: lowest score first, nulls last, then the smallest id."""
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(metric).asc_nulls_last(), F.col("candidate_id")))
+
+
 def best_model(scores: DataFrame, keys: Sequence[str], metric: str = "mape") -> DataFrame:
     """Lowest score per series; nulls last, then the smallest candidate id."""
-    w = Window.partitionBy(*keys).orderBy(F.col(metric).asc_nulls_last(), F.col("candidate_id"))
-    return scores.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*keys, "candidate_id", metric)
+    return scores.withColumn("_rn", score_rank(keys, metric)).where(F.col("_rn") == 1).select(*keys, "candidate_id", metric)
 
 
 def naive_backtest(series: DataFrame, keys: Sequence[str], origins: int = 12, horizons: int = 3) -> DataFrame:

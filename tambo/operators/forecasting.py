@@ -27,7 +27,7 @@ from tambo.models import holt_winters as HW
 from tambo.models import sarima as SA
 from tambo.operators import features as X
 from tambo.operators import series as S
-from tambo.operators.evaluation import best_model
+from tambo.operators.evaluation import score_rank
 
 EPOCH = dt.date(1970, 1, 1)
 HW_SEASON = 12
@@ -83,9 +83,10 @@ def fit_boosted(train: DataFrame, status: DataFrame, keys: Sequence[str]) -> Dat
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("period")
         out = {k: [pdf[k].iloc[0]] for k in keys}
-        out.update(target=[pdf["target"].iloc[0]], status=[pdf["status"].iloc[0]], n_train=[len(pdf)],
-                   trained_from=[pdf["period"].iloc[0]], trained_through=[pdf["period"].iloc[-1]], params=[None])
+        out.update(target=[pdf["target"].iloc[0]], status=[pdf["status"].iloc[0]], n_train=[None],
+                   trained_from=[None], trained_through=[None], params=[None])
         if out["status"][0] == "ok":
+            out.update(n_train=[len(pdf)], trained_from=[pdf["period"].iloc[0]], trained_through=[pdf["period"].iloc[-1]])
             try:
                 days = _days(pdf["period"])
                 y = pdf["value"].to_numpy(dtype=float)
@@ -155,8 +156,8 @@ def holt_winters(series: DataFrame, keys: Sequence[str], cutoff="2021-12-31", m:
         for k in keys:
             out[k] = [pdf[k].iloc[0]]
         out["status"] = [pdf["status"].iloc[0]]
-        out["n_train"] = [len(train)]
         if out["status"][0] == "ok":
+            out["n_train"] = [len(train)]
             try:
                 f = HW.fit(train["volume"].to_numpy(float), "add", False, "add", m)
                 aic, bic, aicc = HW.information_criteria(f.sse, f.n, m + 4)
@@ -204,10 +205,8 @@ def holt_winters_search(series: DataFrame, keys: Sequence[str], cutoff="2021-12-
         return pd.DataFrame(out)[names]
 
     fits = rows.groupBy(*keys, "candidate_id").applyInPandas(run, schema)
-    chosen = best_model(fits, keys).select(*keys, "candidate_id", F.lit(True).alias("chosen"))
-    return fits.join(chosen, [*keys, "candidate_id"], "left").select(
-        *keys, "candidate_id", "status", "rmspe", "rmse", "mape", F.coalesce("chosen", F.lit(False)).alias("chosen")
-    )
+    # The winner is marked in place: a join of the fits with themselves would fit every candidate twice.
+    return fits.select(*keys, "candidate_id", "status", "rmspe", "rmse", "mape", (score_rank(keys) == 1).alias("chosen"))
 
 
 SARIMA_FIELDS = [

@@ -110,14 +110,17 @@ def _month(text: Column) -> Column:
 
 
 def volume_cells_long(cells: DataFrame, areas: DataFrame, status: DataFrame) -> DataFrame:
-    """One row per file, area and month of the volume sheets ('nd' dropped, blanks null)."""
+    """One row per cell of the volume sheets' area rows ('nd' dropped, blanks null).
+
+    A cell under a header without a month keeps its volume with a null period.
+    """
     labels = broadcast_if_small(areas.select(F.col("volume_label").alias("_label"), "area_code", "area_name"))
     rows = _volume_rows(cells, status).where(F.col("col_idx") >= 3).join(labels, "_label")
     return rows.where(~F.col("value").eqNullSafe(NOT_AVAILABLE)).select(
         "file_path", "company_code", F.col("_region").cast("int").alias("region"),
         _month(F.col("header")).alias("period"), "area_code", "area_name",
         F.trim("value").try_cast("double").alias("volume"),
-    ).where(F.col("period").isNotNull())
+    )
 
 
 def price_cells_long(cells: DataFrame, areas: DataFrame, status: DataFrame) -> DataFrame:
@@ -132,7 +135,7 @@ def price_cells_long(cells: DataFrame, areas: DataFrame, status: DataFrame) -> D
     return rows.select(
         "file_path", "company_code", _month(F.col("_period_text")).alias("period"), "area_code",
         F.trim("value").try_cast("double").alias("price"),
-    ).where(F.col("period").isNotNull())
+    )
 
 
 def crosswalk_rejects(cells: DataFrame, areas: DataFrame, status: DataFrame) -> DataFrame:
@@ -204,11 +207,13 @@ def control_totals(rows: DataFrame) -> DataFrame:
 def revisions(volume_long: DataFrame, status: DataFrame) -> DataFrame:
     """How later editions revise each area-month volume already published.
 
-    An edition is one file; should a file repeat an area-month, its largest
-    volume stands for it.
+    An edition is one file; should a file repeat an area-month, the sum of its
+    volumes stands for it (null if one of them is). Cells without a month are
+    left out.
     """
     key = ["company_code", "area_code", "period"]
-    per_file = volume_long.groupBy(*key, "file_path").agg(F.max("volume").alias("volume"))
+    whole_sum = F.when(F.count("volume") == F.count("*"), F.sum("volume"))
+    per_file = volume_long.where(F.col("period").isNotNull()).groupBy(*key, "file_path").agg(whole_sum.alias("volume"))
     dated = per_file.join(broadcast_if_small(status.select("file_path", "published")), "file_path")
     w = Window.partitionBy(*key).orderBy("published", "file_path")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -232,5 +237,7 @@ def revisions(volume_long: DataFrame, status: DataFrame) -> DataFrame:
 def merge_facts(facts: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Stored facts with every ``(company, area, period)`` present in ``new_rows`` replaced."""
     key = ["company_code", "area_code", "period"]
-    kept = facts.join(new_rows.select(*key).distinct(), key, "left_anti")
+    new = new_rows.select(*[F.col(k).alias(f"_{k}") for k in key]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]  # a row without a month is replaced too, so a rerun changes nothing
+    kept = facts.join(new, same, "left_anti")
     return kept.select(*FACT_ORDER).unionByName(new_rows.select(*FACT_ORDER))

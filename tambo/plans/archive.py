@@ -234,10 +234,10 @@ ACCURACY_TABLE_SQL = f"""
 WITH r AS (SELECT * FROM ({FORECAST_REPORT_SQL}) WHERE volume IS NOT NULL AND monthly_forecast IS NOT NULL),
 s AS (SELECT *, abs(volume - lag(volume) OVER (PARTITION BY company_code, run_name, run_ts ORDER BY period)) AS step FROM r)
 SELECT company_code, run_name, run_ts, count(*) AS n,
-       avg(abs(volume - monthly_forecast)) AS mae,
-       sqrt(avg((volume - monthly_forecast) ^ 2)) AS rmse,
-       CASE WHEN count(*) FILTER (WHERE volume = 0) = 0 THEN 100 * avg(abs((volume - monthly_forecast) / volume)) END AS mape_pct,
-       CASE WHEN count(*) FILTER (WHERE abs(volume) + abs(monthly_forecast) = 0) = 0
+       CASE WHEN count(*) >= 2 THEN avg(abs(volume - monthly_forecast)) END AS mae,
+       CASE WHEN count(*) >= 2 THEN sqrt(avg((volume - monthly_forecast) ^ 2)) END AS rmse,
+       CASE WHEN count(*) >= 2 AND count(*) FILTER (WHERE volume = 0) = 0 THEN 100 * avg(abs((volume - monthly_forecast) / volume)) END AS mape_pct,
+       CASE WHEN count(*) >= 2 AND count(*) FILTER (WHERE abs(volume) + abs(monthly_forecast) = 0) = 0
             THEN 100 * avg(abs(volume - monthly_forecast) / ((abs(volume) + abs(monthly_forecast)) / 2)) END AS smape_pct,
        CASE WHEN count(*) >= 2 THEN avg(abs(volume - monthly_forecast)) / nullif(avg(step), 0) END AS mase,
        CASE WHEN count(*) >= 2 AND var_pop(volume) > 0 AND var_pop(monthly_forecast) > 0

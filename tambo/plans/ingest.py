@@ -168,7 +168,6 @@ SELECT v.file_path, v.company_code, CAST(v.region_txt AS INTEGER) AS region,
        TRY_CAST(trim(v.value) AS DOUBLE) AS volume
 FROM ({_VOLUME_ROWS}) v JOIN area_codes a ON a.volume_label = v.label
 WHERE v.col_idx >= 3 AND (v.value IS NULL OR v.value <> 'nd')
-  AND try_strptime(substr(v.header, 1, 10), '%Y-%m-%d') IS NOT NULL
 """
 
 PRICE_CELLS_LONG_SQL = f"""
@@ -179,7 +178,6 @@ SELECT p.file_path, p.company_code, CAST(try_strptime(substr(r.period_txt, 1, 10
        a.area_code, TRY_CAST(trim(p.value) AS DOUBLE) AS price
 FROM p JOIN r USING (file_path, row_idx) JOIN area_codes a ON a.price_label = p.header
 WHERE r.blanks = 0 AND p.col_idx >= 2 AND p.value <> 'nd'
-  AND try_strptime(substr(r.period_txt, 1, 10), '%Y-%m-%d') IS NOT NULL
 """
 
 CROSSWALK_REJECTS_SQL = f"""
@@ -227,7 +225,8 @@ FROM ({INGEST_REPORTS_SQL}) GROUP BY period
 """
 
 REPORT_REVISIONS_SQL = f"""
-WITH f AS (SELECT company_code, area_code, period, file_path, max(volume) AS volume FROM ({VOLUME_CELLS_LONG_SQL}) GROUP BY ALL),
+WITH f AS (SELECT company_code, area_code, period, file_path, CASE WHEN count(volume) = count(*) THEN sum(volume) END AS volume
+           FROM ({VOLUME_CELLS_LONG_SQL}) WHERE period IS NOT NULL GROUP BY company_code, area_code, period, file_path),
 v AS (SELECT f.*, st.published FROM f JOIN ({REPORT_FILE_CHECK_SQL}) st USING (file_path)),
 o AS (SELECT *, row_number() OVER w AS rn, lag(volume) OVER w AS prev,
              count(*) OVER (PARTITION BY company_code, area_code, period) AS editions,
@@ -243,7 +242,7 @@ FROM o WHERE editions >= 2 GROUP BY company_code, area_code, period
 MERGE_REPORT_REVISIONS_SQL = f"""
 WITH n AS ({_edition_sql('LEFT')})
 SELECT company_code, region, period, volume, area_name, area_code, price FROM monthly_facts f
-WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.company_code = f.company_code AND n.area_code = f.area_code AND n.period = f.period)
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.company_code = f.company_code AND n.area_code = f.area_code AND n.period IS NOT DISTINCT FROM f.period)
 UNION ALL
 SELECT * FROM n
 """

@@ -99,9 +99,11 @@ def forecast_horizon(spark: SparkSession, base: str, cutoff: dt.date = DEFAULT_C
 
 def side_by_side(preds: DataFrame, keys) -> DataFrame:
     """Monthly and daily predictions next to each other where both exist."""
-    monthly = preds.where((F.col("target") == "volume") & F.col("value").isNotNull()).select(*keys, "period", F.col("value").alias("monthly_forecast"))
-    daily = preds.where((F.col("target") == "daily_volume") & F.col("value").isNotNull()).select(*keys, "period", F.col("value").alias("daily_forecast"))
-    return monthly.join(daily, [*keys, "period"])
+    both = preds.groupBy(*keys, "period").agg(
+        F.max(F.when(F.col("target") == "volume", F.col("value"))).alias("monthly_forecast"),
+        F.max(F.when(F.col("target") == "daily_volume", F.col("value"))).alias("daily_forecast"),
+    )  # one pass: a join of the predictions with themselves would fit every model twice
+    return both.where(F.col("monthly_forecast").isNotNull() & F.col("daily_forecast").isNotNull())
 
 
 def _archive_copy(spark: SparkSession, base: str, name: str) -> str:
@@ -128,6 +130,39 @@ def forecast_run(spark: SparkSession, base: str, cutoff: dt.date = DEFAULT_CUTOF
     return appended
 
 
+def national_forecast_run(spark: SparkSession, base: str, cutoff: dt.date = DEFAULT_CUTOFF, run_ts: dt.datetime | None = None,
+                          archive_path: str | None = None) -> DataFrame:
+    """Forecast the national monthly and daily volume for 13 months and append the named run to its archive.
+
+    A month's volume is the sum of its known volumes, so one unknown value does
+    not void it; a month without any is missing. Under 24 months give no rows.
+    """
+    run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
+    facts = read_table(spark, base, "monthly_facts").where(F.col("period").between(F.lit(S.DEFAULT_START), F.lit(cutoff)))
+    months = facts.groupBy("period").agg(F.sum("volume").alias("volume")).where(F.col("volume").isNotNull())
+    per_day = F.col("volume") / F.day(F.last_day("period"))
+    keys = ["series"]
+    training = months.select(
+        F.lit("national").alias("series"), "period",
+        F.inline(F.array(
+            F.struct(F.lit("volume").alias("target"), F.col("volume").alias("value")),
+            F.struct(F.lit("daily_volume").alias("target"), per_day.alias("value")),
+        )),
+    )
+    long_enough = training.groupBy("series").agg(F.count_distinct("period").alias("months")).where("months >= 24")
+    models = FC.fit_boosted(training, long_enough.select("series", F.lit("ok").alias("status")), keys)
+    preds = FC.forecast_boosted(models, _future(training, keys), keys)
+    rows = side_by_side(preds, keys).select(
+        "period", "monthly_forecast", "daily_forecast",
+        F.lit(run_name(cutoff)).alias("run_name"), F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"),
+    )
+    staged = f"{new_work_dir(spark, 'national_run_rows')}/rows"
+    store.write_table(rows, staged)
+    appended = spark.read.parquet(staged)
+    store.append_rows(appended, archive_path or f"{new_work_dir(spark, 'national_forecast_run')}/national_archive")
+    return appended
+
+
 def backfill_forecast_runs(spark: SparkSession, base: str, cutoffs: list[dt.date] | None = None,
                            run_ts: dict[dt.date, dt.datetime] | None = None, archive_path: str | None = None) -> DataFrame:
     """Recreate monthly runs for past cutoffs in one grouped job, skipping archived ones.

@@ -3,9 +3,8 @@
 ``start_first_record_dedup`` keeps the first record of every delivery id as
 records arrive (in ``recorded_at`` order) and appends it to a clean table.
 Each micro-batch takes the earliest record per id with a JVM aggregate and
-drops ids already emitted by the batches of the last revision window (a
-revision or a re-sent copy arrives within it), so the work per batch is
-bounded by that window, not by history.
+drops ids that any earlier batch has emitted, however long ago. That reads one
+column of the clean table per batch, so give batches a size that is worth it.
 
 ``start_weekly_rollup`` reads the clean table as a stream, sends records that
 arrive after their week's deadline (week start + 14 days) to a side table and
@@ -29,15 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tambo.functions.columns import week_monday
 from tambo.sources.tables import DELIVERIES, DELIVERY_COLUMNS
 
-# Longest expected delay of a revision after the first record.
-REVISION_WINDOW = "61 days"
 # A week's records count when they arrive before week start + this many days.
 WEEK_DEADLINE_DAYS = 14
 
-BATCH_INDEX = T.StructType([
-    T.StructField("batch_id", T.LongType()), T.StructField("min_recorded", T.TimestampNTZType()),
-    T.StructField("max_recorded", T.TimestampNTZType()),
-])
 CLEAN_SCHEMA = T.StructType(list(DELIVERIES.fields) + [T.StructField("batch_id", T.LongType())])
 
 
@@ -56,32 +49,14 @@ def _first_per_id(batch: DataFrame) -> DataFrame:
     return batch.groupBy("delivery_id").agg(first).select("delivery_id", "_r.*").select(*DELIVERY_COLUMNS)
 
 
-def _dedup_batch(spark: SparkSession, clean_dir: str, index_dir: str):
-    """Process one micro-batch: keep ids not emitted before, write them idempotently.
-
-    Earlier output is consulted only for batches whose records reach back into
-    the revision window before this batch's earliest record; the batch index
-    (one row per batch) tells which, and partition pruning reads only those.
-    """
+def _dedup_batch(spark: SparkSession, clean_dir: str):
+    """Process one micro-batch: keep ids not emitted before, write them idempotently."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        first = _first_per_id(batch).persist()
-        bounds = first.agg(F.min("recorded_at"), F.max("recorded_at")).first()
-        if bounds[0] is None:
-            first.unpersist()
-            return
-        index = spark.read.schema(BATCH_INDEX).parquet(index_dir)
-        window_start = F.lit(bounds[0]).cast("timestamp_ntz") - F.expr(f"INTERVAL {REVISION_WINDOW}")
-        recent = [r["batch_id"] for r in index.where((F.col("batch_id") != batch_id) & (F.col("max_recorded") >= window_start)).collect()]
-        new = first
-        if recent:
-            seen = spark.read.schema(CLEAN_SCHEMA).parquet(clean_dir).where(F.col("batch_id").isin(recent)).select("delivery_id")
-            new = first.join(seen, "delivery_id", "left_anti")
-        opts = {"partitionOverwriteMode": "dynamic"}
-        new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.options(**opts).mode("overwrite").partitionBy("batch_id").parquet(clean_dir)
-        spark.createDataFrame([(batch_id, bounds[0], bounds[1])], BATCH_INDEX).write.options(**opts).mode(
-            "overwrite").partitionBy("batch_id").parquet(index_dir)
-        first.unpersist()
+        earlier = spark.read.schema(CLEAN_SCHEMA).parquet(clean_dir).where(F.col("batch_id") != batch_id)
+        new = _first_per_id(batch).join(earlier.select("delivery_id"), "delivery_id", "left_anti")
+        out = new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+        out.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(clean_dir)
 
     return run
 
@@ -93,10 +68,8 @@ def start_first_record_dedup(spark: SparkSession, landing: str, clean_dir: str,
     The clean table is partitioned by ``batch_id``; a batch replayed after a
     failure rewrites exactly its own partition, so no id is emitted twice.
     """
-    index_dir = f"{checkpoint}/batch_index"
-    for path, schema in ((clean_dir, CLEAN_SCHEMA), (index_dir, BATCH_INDEX)):
-        spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(path)
-    w = delivery_stream(spark, landing, files_per_batch).writeStream.foreachBatch(_dedup_batch(spark, clean_dir, index_dir))
+    spark.createDataFrame([], CLEAN_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(clean_dir)
+    w = delivery_stream(spark, landing, files_per_batch).writeStream.foreachBatch(_dedup_batch(spark, clean_dir))
     w = w.option("checkpointLocation", f"{checkpoint}/stream")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()

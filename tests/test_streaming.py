@@ -25,16 +25,21 @@ def test_first_record_kept_across_and_within_batches(spark, tmp_path):
         _row(2, t + dt.timedelta(days=3), 25.0),    # later revision: ignored
         _row(1, t, 10.0),                           # re-sent copy of the first record: ignored
         _row(3, t + dt.timedelta(days=3), 30.0),
+        _row(4, t + dt.timedelta(days=90), 40.0),
     ]
     spark.createDataFrame(first_file, DELIVERIES).coalesce(1).write.mode("append").parquet(landing)
     SD.start_first_record_dedup(spark, landing, clean, ckpt).awaitTermination()
     spark.createDataFrame(second_file, DELIVERIES).coalesce(1).write.mode("append").parquet(landing)
     SD.start_first_record_dedup(spark, landing, clean, ckpt).awaitTermination()
     got = {r["delivery_id"]: r["litres"] for r in SD.read_clean(spark, clean).collect()}
-    assert got == {1: 10.0, 2: 20.0, 3: 30.0}
+    assert got == {1: 10.0, 2: 20.0, 3: 30.0, 4: 40.0}
     # a restart with nothing new adds nothing
     SD.start_first_record_dedup(spark, landing, clean, ckpt).awaitTermination()
-    assert SD.read_clean(spark, clean).count() == 3
+    assert SD.read_clean(spark, clean).count() == 4
+    # a copy that is sent again 90 days later is still known, even beside newer records
+    spark.createDataFrame([_row(2, t + dt.timedelta(days=91), 20.0), _row(1, t, 10.0)], DELIVERIES).write.mode("append").parquet(landing)
+    SD.start_first_record_dedup(spark, landing, clean, ckpt).awaitTermination()
+    assert SD.read_clean(spark, clean).count() == 4
 
 
 def test_weekly_stream_splits_late_records(spark, tmp_path):
