@@ -111,9 +111,22 @@ def may_link(n1: Column, n2: Column, p1: Column, p2: Column) -> Column:
     return (4 * F.least(n1, n2) >= 3 * F.greatest(n1, n2)) & (7 * most >= 3 * (n1 + n2))
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose sets have a similarity of 3/4 or more."""
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
+def differing(a: str, b: str) -> Column:
+    """Suffix filter: in how many shingles two sets differ at least, from the bit patterns of ``a`` and ``b``."""
+    return sum((F.bit_count(F.col(f"{a}.b{i}").bitwiseXOR(F.col(f"{b}.b{i}"))) for i in range(PATTERN)), F.lit(0))
+
+
+def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose sets have a similarity of 3/4 or more.
+
+    Only the texts that occur in a pair are turned into whole sets.
+    """
+    id_type = texts.schema["doc"].dataType.simpleString()
+
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc", "shingles"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,8 +137,13 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * common >= 75 * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    id_type = pairs.schema["a"].dataType.simpleString()
-    return both.mapInArrow(verify, f"a {id_type}, b {id_type}")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    wanted = texts.join(members, "doc", "left_semi").select("doc", "text")
+    sets = stored(wanted.mapInArrow(full, f"doc {id_type}, shingles binary"), "full-sets")
+    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
+    links = stored(both.mapInArrow(verify, f"a {id_type}, b {id_type}"), "links")
+    discard(sets)
+    return links
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -145,57 +163,46 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # One set of each class of equal ones; those that share a shingle of their prefixes, with the group's centre.
     alone = real.join(classes.select(F.col("first").alias("doc"), "s1", "s2"), ["doc", "s1", "s2"], "left_semi")
     places = alone.select("doc", "n", "common", F.posexplode("prefix").alias("place", "shingle"))
-    places.createOrReplaceTempView("_places")
     group = "over (partition by shingle order by common desc, doc)"
-    shared = stored(
-        places.sparkSession.sql(
-            f"""select * from (
-                select shingle, doc, n, place, first(doc) {group} centre, first(n) {group} centre_n,
-                       first(place) {group} centre_place, lead(doc) {group} following from _places)
-            where doc != centre or following is not null"""
-        ).drop("following"),
-        "shared-shingles",
-    )
+    centre = [f"first(doc) {group} centre", f"first(n) {group} centre_n", f"first(place) {group} centre_place"]
+    grouped = places.selectExpr("shingle", "doc", "n", "place", *centre, f"lead(doc) {group} following")
+    shared = stored(grouped.where("doc != centre or following is not null").drop("following"), "shared-shingles")
     prefixed, sums = sums, stored(sums.drop("prefix", "common"), "set-sizes")
     discard(prefixed)
-    wanted = texts.join(shared.select("doc").distinct(), "doc", "left_semi")
-    id_type = texts.schema["doc"].dataType.simpleString()
-
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(1))], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["doc", "shingles"])
+    firsts = classes.select(F.col("first").alias("doc"), "s1", "s2")
+    bits = [F.get("bits", F.lit(i)).alias(f"b{i}") for i in range(PATTERN)]
+    patterns = sums.join(firsts, ["doc", "s1", "s2"], "left_semi").select("doc", "n", *bits)
 
-    sets = stored(wanted.mapInArrow(full, f"doc {id_type}, shingles binary"), "full-sets")
     to_centre = shared.where("doc != centre").where(
         may_link(F.col("n"), F.col("centre_n"), F.col("place"), F.col("centre_place"))
     )
-    links = stored(linked(to_centre.select(F.col("doc").alias("a"), F.col("centre").alias("b")).distinct(), sets), "links")
+    to_centre = to_centre.select(F.col("doc").alias("a"), F.col("centre").alias("b")).distinct()
+    met = to_centre.join(patterns.alias("x"), F.col("a") == F.col("x.doc")).join(patterns.alias("y"), F.col("b") == F.col("y.doc"))
+    close = stored(met.where(7 * differing("x", "y") <= F.col("x.n") + F.col("y.n")).select("a", "b"), "pairs")
+    links = linked(close, texts)
     roots = stored(connected_components(links), "roots")
-    discard(links)
+    discard(close, links)
 
     # Pairs that share a shingle but are not connected yet.
-    bits = [F.get("bits", F.lit(i)).alias(f"b{i}") for i in range(PATTERN)]
     rooted = shared.select("shingle", "doc", "n", "place").join(roots, F.col("doc") == F.col("node"), "left")
     rooted = rooted.select("shingle", "doc", "n", "place", F.coalesce("root", "doc").alias("root"))
     open_groups = rooted.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y")
     apart = rooted.join(open_groups.select("shingle"), "shingle", "left_semi")
-    patterns = sums.join(classes.select(F.col("first").alias("doc"), "s1", "s2"), ["doc", "s1", "s2"], "left_semi")
-    apart = stored(apart.join(patterns.select("doc", *bits), "doc"), "unconnected")
+    apart = stored(apart.join(patterns.drop("n"), "doc"), "unconnected")
     a, b = apart.alias("a"), apart.alias("b")
-    differ = sum((F.bit_count(F.col(f"a.b{i}").bitwiseXOR(F.col(f"b.b{i}"))) for i in range(PATTERN)), F.lit(0))
     both = F.col("a.n") + F.col("b.n")
     rest = a.join(
         b,
         (F.col("a.shingle") == F.col("b.shingle"))
         & (F.col("a.root") < F.col("b.root"))
         & may_link(F.col("a.n"), F.col("b.n"), F.col("a.place"), F.col("b.place"))
-        & (7 * differ <= both),  # suffix filter: linked sets differ in a seventh of their shingles at most
+        & (7 * differing("a", "b") <= both),  # linked sets differ in a seventh of their shingles at most
     )
     rest = stored(rest.select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct(), "pairs")
     tree = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    roots = connected_components(tree.union(linked(rest, sets)))
-    discard(sets, rest, apart, shared)
+    more = linked(rest, texts)
+    roots = connected_components(tree.union(more))
+    discard(rest, more, apart, shared)
 
     named = sums.select("doc", "n", "s1", "s2").join(classes, ["s1", "s2"], "left")
     named = named.join(roots, F.col("first") == F.col("node"), "left")
