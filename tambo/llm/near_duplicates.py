@@ -28,7 +28,7 @@ from tambo.llm.words import Words, mixed
 
 SHINGLE = 5
 #: Counters of the table that estimates how common a shingle is (8 bytes each; the driver holds it).
-COUNTERS = 1 << 18
+COUNTERS = 1 << 20
 #: 64-bit words of the bit pattern that bounds the difference of two sets.
 PATTERN = 16
 
@@ -58,14 +58,14 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
         for batch in text_batches(batches):
             hashes = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(1))])
             total += np.bincount((hashes & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-        rows = [part.tobytes() for part in total.reshape(parts, -1)]
+        rows = [part.astype(np.int32).tobytes() for part in total.reshape(parts, -1)]
         yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(rows, pa.binary())], ["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
+                sums[part] = sums.get(part, np.int64(0)) + np.frombuffer(counts, np.int32)
         rows = [pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())]
         yield pa.RecordBatch.from_arrays(rows, ["part", "counts"])
 
