@@ -29,7 +29,7 @@ from tambo.llm.words import Words, mixed
 SHINGLE = 5
 #: Counters of the table that estimates how common a shingle is (8 bytes each; the driver holds it).
 COUNTERS = 1 << 20
-#: 64-bit words of the bit pattern that bounds the difference of two sets.
+#: 64-bit words of the short bit pattern that bounds the difference of two sets.
 PATTERN = 16
 
 
@@ -49,6 +49,17 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.zeros(0, np.uint64)
 
 
+def parities(s: np.ndarray) -> np.ndarray:
+    """Packed bits, two or more for each shingle: whether an odd number of the set's shingles falls on each."""
+    n_bits = max(PATTERN * 64, 1 << (2 * len(s)).bit_length())
+    return np.packbits((np.bincount((s >> np.uint64(20) & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits) & 1).astype(np.uint8))
+
+
+def folded(pattern: np.ndarray, n_bytes: int) -> np.ndarray:
+    """The same set's pattern at a smaller width."""
+    return np.bitwise_xor.reduce(pattern.reshape(-1, n_bytes))
+
+
 def shingle_counts(texts: DataFrame) -> np.ndarray:
     """In about how many texts each shingle occurs: counters by the hash's last bits, over all texts."""
     parts = 16
@@ -77,9 +88,9 @@ def shingle_counts(texts: DataFrame) -> np.ndarray:
 
 
 def set_summaries(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """One row for each text: set size, two-part signature, rare-first prefix, bit pattern, commonness."""
+    """One row for each text: set size, two-part signature, commonness, rare-first prefix, short and full bit pattern."""
     shared = texts.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << 24) - 1).astype(np.uint64))
-    names = ["doc", "n", "s1", "s2", "common", "prefix", "bits"]
+    names = ["doc", "n", "s1", "s2", "common", "prefix", "bits", "pattern"]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
@@ -91,17 +102,17 @@ def set_summaries(texts: DataFrame, counts: np.ndarray) -> DataFrame:
                 # Unique 64-bit order: rarest first, then by hash (the sort is stable and the set is sorted).
                 order = np.argsort(often << np.uint64(40) | s >> np.uint64(24), kind="stable")
                 first = s[order[: n - -(-3 * n // 4) + 1]].view(np.int64) if n else []
-                bit = np.bincount((s >> np.uint64(20) & np.uint64(PATTERN * 64 - 1)).astype(np.int64), minlength=PATTERN * 64) & 1
-                bits = np.packbits(bit.astype(np.uint8)).view(np.int64)
+                pattern = parities(s)
+                bits = folded(pattern, PATTERN * 8).view(np.int64)
                 sums = [int(x) for x in np.array([s.sum(dtype=np.uint64), mixed(s + np.uint64(1)).sum(dtype=np.uint64)], np.uint64).view(np.int64)]
-                rows.append((n, *(sums if n else (None, None)), float(often.mean()) if n else 0.0, first, bits))
-            n, s1, s2, common, prefix, bits = zip(*rows) if rows else ((),) * 6
+                rows.append((n, *(sums if n else (None, None)), float(often.mean()) if n else 0.0, first, bits, pattern.tobytes()))
+            n, s1, s2, common, prefix, bits, pattern = zip(*rows) if rows else ((),) * 7
             columns = [pa.array(n, pa.int64()), pa.array(s1, pa.int64()), pa.array(s2, pa.int64()), pa.array(common, pa.float64())]
             lists = [pa.array(x, pa.list_(pa.int64())) for x in (prefix, bits)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *lists], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, *lists, pa.array(pattern, pa.binary())], names)
 
     id_type = texts.schema["doc"].dataType.simpleString()
-    schema = f"doc {id_type}, n long, s1 long, s2 long, common double, prefix array<long>, bits array<long>"
+    schema = f"doc {id_type}, n long, s1 long, s2 long, common double, prefix array<long>, bits array<long>, pattern binary"
     return texts.mapInArrow(summarise, schema)
 
 
@@ -112,15 +123,42 @@ def may_link(n1: Column, n2: Column, p1: Column, p2: Column) -> Column:
 
 
 def differing(a: str, b: str) -> Column:
-    """Suffix filter: in how many shingles two sets differ at least, from the bit patterns of ``a`` and ``b``."""
+    """Suffix filter: in how many shingles two sets differ at least, from the short patterns of ``a`` and ``b``."""
     return sum((F.bit_count(F.col(f"{a}.b{i}").bitwiseXOR(F.col(f"{b}.b{i}"))) for i in range(PATTERN)), F.lit(0))
 
 
-def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Suffix filter by full patterns: the pairs (a, b) that may link.
+
+    The short patterns of long texts are too crowded to tell them apart; the
+    full ones grow with the set and are still a fraction of its size.
+    """
+    members = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    patterns = stored(sets.join(members, "doc", "left_semi").select("doc", "n", "pattern"), "patterns")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, x, y in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4)):
+                x, y = np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)
+                width = min(len(x), len(y))
+                keep.append(7 * int(np.bitwise_count(folded(x, width) ^ folded(y, width)).sum()) <= n)
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    both = pairs.join(patterns.toDF("a", "n_a", "pattern_a"), "a").join(patterns.toDF("b", "n_b", "pattern_b"), "b")
+    both = both.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "pattern_a", "pattern_b")
+    id_type = sets.schema["doc"].dataType.simpleString()
+    kept = stored(both.mapInArrow(compare, f"a {id_type}, b {id_type}").distinct(), "pairs")
+    discard(patterns)
+    return kept
+
+
+def linked(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose sets have a similarity of 3/4 or more.
 
-    Only the texts that occur in a pair are turned into whole sets.
+    Only the texts of pairs that pass the last filter are turned into whole sets.
     """
+    pairs = alike(pairs, sets)
     id_type = texts.schema["doc"].dataType.simpleString()
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,10 +177,10 @@ def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     members = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     wanted = texts.join(members, "doc", "left_semi").select("doc", "text")
-    sets = stored(wanted.mapInArrow(full, f"doc {id_type}, shingles binary"), "full-sets")
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
+    whole = stored(wanted.mapInArrow(full, f"doc {id_type}, shingles binary"), "full-sets")
+    both = pairs.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
     links = stored(both.mapInArrow(verify, f"a {id_type}, b {id_type}"), "links")
-    discard(sets)
+    discard(whole, pairs)
     return links
 
 
@@ -179,7 +217,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     to_centre = to_centre.select(F.col("doc").alias("a"), F.col("centre").alias("b")).distinct()
     met = to_centre.join(patterns.alias("x"), F.col("a") == F.col("x.doc")).join(patterns.alias("y"), F.col("b") == F.col("y.doc"))
     close = stored(met.where(7 * differing("x", "y") <= F.col("x.n") + F.col("y.n")).select("a", "b"), "pairs")
-    links = linked(close, texts)
+    links = linked(close, texts, sums)
     roots = stored(connected_components(links), "roots")
     discard(close, links)
 
@@ -200,7 +238,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     rest = stored(rest.select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct(), "pairs")
     tree = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    more = linked(rest, texts)
+    more = linked(rest, texts, sums)
     roots = connected_components(tree.union(more))
     discard(rest, more, apart, shared)
 
