@@ -1,13 +1,14 @@
 """Writing stored tables: append, rewrite after a delete, and text export.
 
-Tables are Parquet folders. A rewrite first checkpoints the kept rows into the
-shared checkpoint folder, which cuts the lineage back to the files about to be
-replaced, and then overwrites the folder; a re-read sees the deletion. This
-assumes one writer per table at a time (plain Parquet has no transactions).
+Tables are Parquet folders. A rewrite first writes the whole new version beside
+the table and then overwrites the table from it, so a stop at any point leaves
+one complete version. This assumes one writer per table at a time (plain
+Parquet has no transactions).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tambo.functions.columns import csv_text, plain_number_text, shortest_sci_text
-from tambo.session import ensure_checkpoint_dir
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -40,10 +40,16 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def rewrite_table(spark: SparkSession, kept: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``kept`` (which may read ``path``)."""
-    ensure_checkpoint_dir(spark)
-    staged = kept.checkpoint(eager=True)
-    staged.write.mode("overwrite").parquet(path)
+    """Replace the table at ``path`` with ``kept`` (which may read ``path``).
+
+    If the job stops while it overwrites the table, the new version is still
+    whole in the folder ``<path>.next-<id>``; otherwise that folder goes.
+    """
+    staged = f"{path.rstrip('/')}.next-{uuid.uuid4().hex[:12]}"
+    write_table(kept, staged)
+    write_table(spark.read.schema(kept.schema).parquet(staged), path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(staged)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _text_field(field: T.StructField, sci: str | None) -> F.Column:

@@ -86,6 +86,29 @@ def test_delete_survives_reread(spark, sf01):
         "not coalesce(period between date'2023-03-01' and date'2023-04-30', false)").count()
 
 
+def test_stopped_rewrite_leaves_a_whole_version(spark, monkeypatch):
+    folder = new_work_dir(spark, "rewrite-test")
+    path, write = f"{folder}/numbers", store.write_table
+    write(spark.range(10), path)
+
+    def stop_at_the_table(df, to):
+        if to == path:
+            raise RuntimeError("stopped")
+        write(df, to)
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(store, "write_table", stop_at_the_table)
+        store.rewrite_table(spark, spark.read.parquet(path).where("id > 3"), path)
+    assert spark.read.parquet(path).count() == 10
+    assert spark.read.parquet(f"{path}.next-*").count() == 6
+    other = f"{folder}/others"
+    write(spark.range(10), other)
+    store.rewrite_table(spark, spark.read.parquet(other).where("id > 3"), other)
+    assert spark.read.parquet(other).count() == 6
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        spark.read.parquet(f"{other}.next-*")
+
+
 def test_select_run_with_ts(spark, sf01):
     arch = P.archive(spark, sf01)
     ts = arch.where("run_name = 'Pronostico datos 2023-01'").agg({"run_ts": "min"}).first()[0]
