@@ -125,13 +125,20 @@ def report_revisions(spark: SparkSession, base: str) -> DataFrame:
     return R.revisions(R.volume_cells_long(cells(spark, base), areas(spark, base), st), st)
 
 
-def merge_report_revisions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the latest editions into the facts; the merged table is written in one job."""
-    c, a = cells(spark, base), areas(spark, base)
-    st = R.file_status(c)
-    merged = R.merge_facts(facts(spark, base), R.edition_facts(c, a, st, "left"))
-    path = f"{out_dir or new_work_dir(spark, 'merge_report_revisions')}/monthly_facts"
-    store.write_table(merged, path)
+def merge_report_revisions(spark: SparkSession, base: str, facts_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Upsert the latest editions of valid files into the fact table at ``facts_path``, which is replaced.
+
+    The file status and the quarantine of bad files go to ``out_dir``. Without
+    ``facts_path`` the merged table is written there too.
+    """
+    out_dir = out_dir or new_work_dir(spark, "merge_report_revisions")
+    checked = report_file_check(spark, base, out_dir)
+    editions = R.edition_facts(cells(spark, base), areas(spark, base), checked, "left")
+    path = facts_path or f"{out_dir}/monthly_facts"
+    if facts_path:
+        store.rewrite_table(spark, R.merge_facts(store.read_stored(spark, path, MONTHLY_FACTS), editions), path)
+    else:
+        store.write_table(R.merge_facts(facts(spark, base), editions), path)
     return store.read_stored(spark, path, MONTHLY_FACTS).select(*R.FACT_ORDER)
 
 

@@ -94,8 +94,16 @@ def test_load_appends_once(spark, sf01):
     assert second == 0
 
 
-def test_merge_is_idempotent(spark, sf01):
-    once = P.merge_report_revisions(spark, sf01)
-    cells, areas = P.cells(spark, sf01), P.areas(spark, sf01)
-    twice = R.merge_facts(once, R.edition_facts(cells, areas, R.file_status(cells), "left"))
-    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+def test_merge_replaces_the_stored_table_once(spark, sf01):
+    out = new_work_dir(spark, "merge-test")
+    path = f"{out}/facts"
+    store.write_table(P.facts(spark, sf01), path)
+    rows = lambda: sorted(map(tuple, store.read_stored(spark, path, MONTHLY_FACTS).collect()), key=str)
+    before = rows()
+    P.merge_report_revisions(spark, sf01, path, out)
+    once = rows()
+    P.merge_report_revisions(spark, sf01, path, out)
+    assert before != once == rows()
+    assert_same(P.merge_report_revisions(spark, sf01), duck(sf01, P.MERGE_REPORT_REVISIONS_SQL))
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert bad.count() == P.status(spark, sf01).where("status <> 'ok'").count() > 0
