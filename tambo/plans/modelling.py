@@ -112,20 +112,24 @@ def _archive_copy(spark: SparkSession, base: str, name: str) -> str:
     return path
 
 
-def forecast_run(spark: SparkSession, base: str, cutoff: dt.date = DEFAULT_CUTOFF, run_ts: dt.datetime | None = None,
-                 archive_path: str | None = None) -> DataFrame:
-    """Refit from a cutoff, forecast 13 months and append the named run to the archive."""
-    run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-    series = company_series(spark, base, S.DEFAULT_START, cutoff)
+def _stage_run(series: DataFrame, cutoff: dt.date, run_ts: dt.datetime, path: str) -> DataFrame:
+    """Refit on ``series``, forecast 13 months and write the archive rows of the cutoff's run to ``path``."""
     preds = FC.forecast_boosted(fit_models(series, KEYS, None), _future(series, KEYS), KEYS)
     rows = side_by_side(preds, KEYS).select(
         *KEYS, "period", "monthly_forecast", "daily_forecast",
         F.lit(run_name(cutoff)).alias("run_name"), F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"),
     )
+    store.write_table(rows, path)
+    return series.sparkSession.read.schema(FORECAST_ARCHIVE).parquet(path).select(*ARCHIVE_COLUMNS)
+
+
+def forecast_run(spark: SparkSession, base: str, cutoff: dt.date = DEFAULT_CUTOFF, run_ts: dt.datetime | None = None,
+                 archive_path: str | None = None) -> DataFrame:
+    """Refit from a cutoff, forecast 13 months and append the named run to the archive."""
+    run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     path = archive_path or _archive_copy(spark, base, "forecast_run")
-    staged = f"{new_work_dir(spark, 'forecast_run_rows')}/rows"
-    store.write_table(rows, staged)
-    appended = spark.read.schema(FORECAST_ARCHIVE).parquet(staged).select(*ARCHIVE_COLUMNS)
+    series = company_series(spark, base, S.DEFAULT_START, cutoff)
+    appended = _stage_run(series, cutoff, run_ts, f"{new_work_dir(spark, 'forecast_run_rows')}/rows")
     store.append_rows(appended, path)
     return appended
 
@@ -165,33 +169,22 @@ def national_forecast_run(spark: SparkSession, base: str, cutoff: dt.date = DEFA
 
 def backfill_forecast_runs(spark: SparkSession, base: str, cutoffs: list[dt.date] | None = None,
                            run_ts: dict[dt.date, dt.datetime] | None = None, archive_path: str | None = None) -> DataFrame:
-    """Recreate monthly runs for past cutoffs in one grouped job, skipping archived ones.
+    """Recreate the monthly runs of past cutoffs, skipping archived ones.
 
-    Each series row is repeated for every cutoff on or after its month, so
-    every (company, cutoff) becomes its own series and all cutoffs fit in
-    parallel. A run whose name is already archived for a company is skipped,
-    which makes a restart after a stop append only the missing runs.
+    Each cutoff's run, fitted for all companies in parallel, is appended before
+    the next cutoff starts. A run whose name is already archived for a company
+    is skipped, so a restart after a stop goes on with the first missing run.
     """
     cutoffs = sorted(cutoffs or DEFAULT_BACKFILL)
     run_ts = run_ts or {c: dt.datetime.combine(c + dt.timedelta(days=7), dt.time(8, 0)) for c in cutoffs}
     path = archive_path or _archive_copy(spark, base, "backfill_forecast_runs")
-    keys = [*KEYS, "cutoff"]
-    series = company_series(spark, base, S.DEFAULT_START, cutoffs[-1])
-    cutoff_list = F.array(*[F.lit(c) for c in cutoffs])
-    expanded = series.select("*", F.explode(F.filter(cutoff_list, lambda c: c >= F.col("period"))).alias("cutoff"))
-    name = F.concat(F.lit(RUN_PREFIX + " "), F.date_format("cutoff", "yyyy-MM"))
-    archived = spark.read.schema(FORECAST_ARCHIVE).parquet(path).select(*KEYS, "run_name").distinct()
-    pending = expanded.withColumn("run_name", name).join(archived, [*KEYS, "run_name"], "left_anti").drop("run_name")
-    preds = FC.forecast_boosted(fit_models(pending, keys, None), _future(pending, keys), keys)
-    ts_of = F.create_map(*[x for c in cutoffs for x in (F.lit(c), F.lit(run_ts[c]).cast("timestamp_ntz"))])
-    rows = side_by_side(preds, keys).select(
-        *KEYS, "period", "monthly_forecast", "daily_forecast", name.alias("run_name"), F.element_at(ts_of, F.col("cutoff")).alias("run_ts")
-    )
-    staged = f"{new_work_dir(spark, 'backfill_rows')}/rows"
-    store.write_table(rows, staged)
-    appended = spark.read.schema(FORECAST_ARCHIVE).parquet(staged).select(*ARCHIVE_COLUMNS)
-    store.append_rows(appended, path)
-    return appended
+    staged = new_work_dir(spark, "backfill_rows")
+    for cutoff in cutoffs:
+        archived = spark.read.schema(FORECAST_ARCHIVE).parquet(path).where(F.col("run_name") == run_name(cutoff))
+        pending = company_series(spark, base, S.DEFAULT_START, cutoff).join(archived.select(*KEYS), KEYS, "left_anti")
+        store.append_rows(_stage_run(pending, cutoff, run_ts[cutoff], f"{staged}/{cutoff:%Y-%m}"), path)
+    runs = [f"{staged}/{cutoff:%Y-%m}" for cutoff in cutoffs]
+    return spark.read.schema(FORECAST_ARCHIVE).parquet(*runs).select(*ARCHIVE_COLUMNS)
 
 
 def model_store(spark: SparkSession, base: str, kind: str = "Mensual", model_path: str | None = None) -> DataFrame:

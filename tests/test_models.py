@@ -132,6 +132,24 @@ def test_backfill_skips_archived_runs(spark, sf01):
     assert again.count() == 0
 
 
+def test_stopped_backfill_keeps_finished_runs(spark, sf01, monkeypatch):
+    path = f"{new_work_dir(spark, 'backfill-stop-test')}/archive"
+    store.write_table(P.read_table(spark, sf01, "forecast_archive").where("false"), path)
+    cutoffs, append = [dt.date(2023, 5, 31), dt.date(2023, 6, 30)], store.append_rows
+
+    def stop_at_the_second(rows, to):
+        if rows.where("run_name like '%2023-06'").count():
+            raise RuntimeError("stopped")
+        append(rows, to)
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(store, "append_rows", stop_at_the_second)
+        P.backfill_forecast_runs(spark, sf01, cutoffs, archive_path=path)
+    names = lambda df: {r["run_name"] for r in df.select("run_name").distinct().collect()}
+    assert names(spark.read.parquet(path)) == {"Pronostico datos 2023-05"}
+    assert names(P.backfill_forecast_runs(spark, sf01, cutoffs, archive_path=path)) == {"Pronostico datos 2023-06"}
+
+
 def test_model_store_kinds(spark, sf01):
     monthly = P.model_store(spark, sf01, "Mensual")
     daily = P.model_store(spark, sf01, "Diario")
