@@ -3,7 +3,8 @@
 Documents share seeds: hashes of short word sequences, thinned so that any run
 of ``WINDOW + SEED - 1`` equal words keeps one. Each seed is matched with its
 first occurrence, so a passage in very many documents costs one match for each.
-Matches of two documents that keep their order form chains; a Fenwick tree
+The first one in the same batch of texts will do, so only the first of each
+batch is shuffled by its seed and no seed gathers all its occurrences. Matches of two documents that keep their order form chains; a Fenwick tree
 finds the best chain under a cost for gaps. Each chain is aligned outwards word
 by word from its ends, which bridges changed, added and missing words.
 """
@@ -14,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,16 @@ def seeds(words: Words) -> np.ndarray:
     return np.flatnonzero((slide(least, np.maximum, False) == h) & (h != np.uint64(2**64 - 1)))
 
 
+def leads(hashes: np.ndarray, document: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each seed of a batch, the index of its first occurrence there, by ``document`` and place."""
+    order = np.lexsort((at, document, hashes))
+    new = np.ones(len(order), bool)
+    new[1:] = hashes[order][1:] != hashes[order][:-1]
+    out = np.zeros(len(order), np.int64)
+    out[order] = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    return out
+
+
 def reach(a: bytes, b: bytes) -> int:
     """How many words of ``a`` align with ``b`` from the start, across single changes that two equal words follow."""
     i = j = best = 0
@@ -177,12 +189,20 @@ def repeated_passages(
                 pa.binary(len(around)), len(at), [None, pa.py_buffer(context.tobytes())]
             ).cast(pa.binary())
             hashes = words.shingles(SEED)[at].view(np.int64)
-            columns = [pa.array(hashes), batch.column(0).take(pa.array(document)), pa.array((at - begin).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([*columns, context], ["seed", "doc", "place", "context"])
-
-    found = texts.mapInArrow(find, f"seed long, doc {id_type}, place int, context binary")
-    first = "first(struct(doc, place, context)) over (partition by seed order by doc, place) as earlier"
-    matches = found.selectExpr("*", first).where("doc != earlier.doc")
+            rank = pc.rank(batch.column(0), tiebreaker="dense").to_numpy()[document]
+            lead = leads(hashes, rank, at)
+            matched = rank != rank[lead]
+            columns = [batch.column(0).take(pa.array(document)), pa.array((at - begin).astype(np.int32)), context]
+            earlier = [c.take(pa.array(lead, mask=~matched)) for c in columns]
+            salt = pa.array(np.where(matched, np.arange(1, len(at) + 1), 0).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), salt, *columns, *earlier], names)
+
+    names = ["seed", "salt", "doc", "place", "context", "e", "p", "c"]
+    found = texts.mapInArrow(find, f"seed long, salt int, doc {id_type}, place int, context binary, e {id_type}, p int, c binary")
+    # Seeds without a match in their batch have salt 0 and meet here; the others are spread.
+    first = "first(struct(doc, place, context)) over (partition by seed, salt order by doc, place)"
+    known = f"if(salt = 0, {first}, struct(e as doc, p as place, c as context)) as earlier"
+    matches = found.selectExpr("doc", "place", "context", known).where("doc != earlier.doc")
     matches = stored(matches.selectExpr("doc", "earlier.doc e", "place", "earlier.place p", "context", "earlier.context c"), "matches")
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

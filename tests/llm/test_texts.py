@@ -185,3 +185,11 @@ def test_common_lines_are_a_longest_common_subsequence():
 def test_unclosed_markup_does_not_stop_the_parser():
     assert text_blocks("<p>a<script>never closed") == [("a", False)]
     assert text_blocks("<!-- open") == []
+
+
+def test_a_passage_in_very_many_documents_is_found_in_each(spark):
+    passage = prose(60, 98)
+    docs = table(spark, [f"{prose(30, 1000 + i)} {passage} {prose(30, 2000 + i)}" for i in range(240)]).repartition(5)
+    found = {r.doc_id: r for r in repeated_passages(docs).collect()}
+    assert sorted(found) == list(range(1, 240))  # all but the first
+    assert all(r.start <= 32 and r.end >= 88 and r.earlier_id < r.doc_id for r in found.values())
