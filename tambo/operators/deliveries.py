@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tambo.functions.columns import month_start, week_monday
-from tambo.functions.joins import broadcast_if_small
 from tambo.functions.quantiles import exact_percentiles
 from tambo.sources.tables import DELIVERY_COLUMNS
 
@@ -46,8 +45,8 @@ def first_records(deliveries: DataFrame) -> DataFrame:
 
 
 def known_areas(area_codes: DataFrame) -> DataFrame:
-    """Area codes of the crosswalk, flagged, broadcast when proven small."""
-    return broadcast_if_small(area_codes.select("area_code").distinct().withColumn("_known", F.lit(True)))
+    """Area codes of the crosswalk, flagged."""
+    return area_codes.select("area_code").distinct().withColumn("_known", F.lit(True))
 
 
 def with_reason(records: DataFrame, area_codes: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def weekly_rollup(records: DataFrame, event_weeks: DataFrame) -> DataFrame:
         event_weeks.where(F.col("area_code").isNull() & (F.col("event_kind") == "strike"))
         .select(F.col("week_start").alias("week")).distinct().withColumn("_strike", F.lit(1))
     )
-    return agg.join(broadcast_if_small(strikes), "week", "left").select(
+    return agg.join(strikes, "week", "left").select(
         "week", "company_code", "volume", "first_date", "last_date", "producers",
         F.coalesce("_strike", F.lit(0)).cast("int").alias("event_flag"),
     )
@@ -127,7 +126,7 @@ def monthly_facts(clean: DataFrame, area_codes: DataFrame) -> DataFrame:
         F.countDistinct("producer_id").alias("producers"),
         F.count("*").alias("deliveries"),
     )
-    names = broadcast_if_small(area_codes.select("area_code", "area_name"))
+    names = area_codes.select("area_code", "area_name")
     return agg.join(names, "area_code").select(
         "company_code", "area_code", "area_name", "period", "volume",
         F.try_divide(F.col("_pv"), F.col("_w")).alias("price"), "producers", "deliveries",
@@ -168,7 +167,6 @@ def event_impact(records: DataFrame, event_weeks: DataFrame, weeks_before: int =
     ).select("*", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("_d")).withColumn(
         "collected_on", F.date_add(F.date_add("week_start", F.col("offset") * 7), F.col("_d"))
     )
-    days = broadcast_if_small(days)
     local = days.where(F.col("area_code").isNotNull()).join(daily, ["area_code", "collected_on"], "left")
     whole = days.where(F.col("area_code").isNull()).join(national, ["collected_on"], "left")
     cols = ["week_start", "area_code", "event_kind", "offset", "_v"]

@@ -7,8 +7,8 @@ the price sheet one column per area; both become long rows here.
 
 Each row of a sheet is rebuilt with a window over ``(file_path, row_idx)``,
 which is bounded by the sheet's width, so no step groups a whole file or
-company into one task. The crosswalk is a small fixed table, broadcast after a
-size check.
+company into one task. Joins with the crosswalk and the file status are left to
+Spark, which broadcasts a side once it knows that its size allows it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tambo.functions.columns import is_decimal_text
-from tambo.functions.joins import broadcast_if_small
 
 # Sheet names as the companies publish them (the volume sheet ends in a space).
 VOLUME_SHEET = "VOLUMEN REGIONAL Y DEPTAL "
@@ -78,8 +77,8 @@ def file_status(cells: DataFrame) -> DataFrame:
 
 
 def ok_files(status: DataFrame) -> DataFrame:
-    """Paths of files with status 'ok', broadcast when proven small."""
-    return broadcast_if_small(status.where(F.col("status") == "ok").select("file_path"))
+    """Paths of files with status 'ok'."""
+    return status.where(F.col("status") == "ok").select("file_path")
 
 
 def _volume_rows(cells: DataFrame, status: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ def volume_cells_long(cells: DataFrame, areas: DataFrame, status: DataFrame) ->
 
     A cell under a header without a month keeps its volume with a null period.
     """
-    labels = broadcast_if_small(areas.select(F.col("volume_label").alias("_label"), "area_code", "area_name"))
+    labels = areas.select(F.col("volume_label").alias("_label"), "area_code", "area_name")
     rows = _volume_rows(cells, status).where(F.col("col_idx") >= 3).join(labels, "_label")
     return rows.where(~F.col("value").eqNullSafe(NOT_AVAILABLE)).select(
         "file_path", "company_code", F.col("_region").cast("int").alias("region"),
@@ -129,7 +128,7 @@ def price_cells_long(cells: DataFrame, areas: DataFrame, status: DataFrame) -> D
     A month with any blank price cell is dropped whole before the unpivot; an
     'nd' cell drops only itself.
     """
-    labels = broadcast_if_small(areas.where(F.col("price_label").isNotNull()).select(F.col("price_label").alias("header"), "area_code"))
+    labels = areas.where(F.col("price_label").isNotNull()).select(F.col("price_label").alias("header"), "area_code")
     rows = _price_rows(cells, status).where((F.col("_blanks") == 0) & (F.col("col_idx") >= 2))
     rows = rows.join(labels, "header").where(F.col("value") != NOT_AVAILABLE)
     return rows.select(
@@ -140,7 +139,7 @@ def price_cells_long(cells: DataFrame, areas: DataFrame, status: DataFrame) -> D
 
 def crosswalk_rejects(cells: DataFrame, areas: DataFrame, status: DataFrame) -> DataFrame:
     """Report spellings missing from the crosswalk, with the data cells they drop."""
-    vol_labels = broadcast_if_small(areas.select(F.col("volume_label").alias("label")).where(F.col("label").isNotNull()).distinct())
+    vol_labels = areas.select(F.col("volume_label").alias("label")).where(F.col("label").isNotNull()).distinct()
     vol = (
         _volume_rows(cells, status).where(F.col("col_idx") >= 3)
         .select("file_path", "company_code", F.col("_label").alias("label"))
@@ -148,7 +147,7 @@ def crosswalk_rejects(cells: DataFrame, areas: DataFrame, status: DataFrame) ->
         .groupBy("file_path", "company_code", "label").agg(F.count("*").alias("cells"))
         .withColumn("kind", F.lit("volume"))
     )
-    price_labels = broadcast_if_small(areas.select(F.col("price_label").alias("label")).where(F.col("label").isNotNull()).distinct())
+    price_labels = areas.select(F.col("price_label").alias("label")).where(F.col("label").isNotNull()).distinct()
     price = (
         cells.where((F.col("sheet") == PRICE_SHEET) & (F.col("row_idx") > HEADER_ROW) & (F.col("col_idx") >= 2))
         .join(ok_files(status), "file_path", "left_semi")
@@ -161,28 +160,23 @@ def crosswalk_rejects(cells: DataFrame, areas: DataFrame, status: DataFrame) ->
 
 
 def latest_editions(status: DataFrame) -> DataFrame:
-    """Per company: its latest ok volume file and the ok price file of the same day."""
-    ok = status.where(F.col("status") == "ok")
-    vol = ok.where(F.col("kind") == "volume")
-    latest = vol.groupBy("company_code").agg(F.max("published").alias("published"))
-    vol_files = vol.join(latest, ["company_code", "published"]).select("company_code", "published", F.col("file_path").alias("volume_file"))
-    price_files = ok.where(F.col("kind") == "price").select("company_code", "published", F.col("file_path").alias("price_file"))
-    return vol_files.join(price_files, ["company_code", "published"], "left")
+    """Status rows of each company's latest ok volume file and the ok price file of the same day."""
+    ok = status.where((F.col("status") == "ok") & F.col("company_code").isNotNull())
+    latest = F.max(F.when(F.col("kind") == "volume", F.col("published"))).over(Window.partitionBy("company_code"))
+    return ok.withColumn("_latest", latest).where(F.col("published") == F.col("_latest")).drop("_latest")
 
 
 def edition_facts(cells: DataFrame, areas: DataFrame, status: DataFrame, how: str = "left") -> DataFrame:
     """Fact rows of each company's latest edition: volumes joined to same-day prices.
 
     ``how='left'`` keeps volumes without a price (null price); ``'inner'``
-    keeps only priced volumes.
+    keeps only priced volumes. Cells of other editions are left out before any
+    row is rebuilt.
     """
-    editions = broadcast_if_small(latest_editions(status))
-    vol = volume_cells_long(cells, areas, status).join(
-        editions.select(F.col("volume_file").alias("file_path")), "file_path", "left_semi"
-    )
-    price = price_cells_long(cells, areas, status).join(
-        editions.where(F.col("price_file").isNotNull()).select(F.col("price_file").alias("file_path")), "file_path", "left_semi"
-    ).select("company_code", "period", "area_code", "price")
+    editions = latest_editions(status)
+    vol = volume_cells_long(cells, areas, editions.where(F.col("kind") == "volume"))
+    price = price_cells_long(cells, areas, editions.where(F.col("kind") == "price"))
+    price = price.select("company_code", "period", "area_code", "price")
     return vol.join(price, ["company_code", "period", "area_code"], how).select(*FACT_ORDER)
 
 
@@ -214,7 +208,7 @@ def revisions(volume_long: DataFrame, status: DataFrame) -> DataFrame:
     key = ["company_code", "area_code", "period"]
     whole_sum = F.when(F.count("volume") == F.count("*"), F.sum("volume"))
     per_file = volume_long.where(F.col("period").isNotNull()).groupBy(*key, "file_path").agg(whole_sum.alias("volume"))
-    dated = per_file.join(broadcast_if_small(status.select("file_path", "published")), "file_path")
+    dated = per_file.join(status.select("file_path", "published"), "file_path")
     w = Window.partitionBy(*key).orderBy("published", "file_path")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prev = F.lag("volume").over(w)

@@ -50,11 +50,13 @@ def _first_per_id(batch: DataFrame) -> DataFrame:
 
 
 def _dedup_batch(spark: SparkSession, clean_dir: str):
-    """Process one micro-batch: keep ids not emitted before, write them idempotently."""
+    """Process one micro-batch: keep ids not emitted before, publish them once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        earlier = spark.read.schema(CLEAN_SCHEMA).parquet(clean_dir).where(F.col("batch_id") != batch_id)
-        new = _first_per_id(batch).join(earlier.select("delivery_id"), "delivery_id", "left_anti")
+        clean = spark.read.schema(CLEAN_SCHEMA).parquet(clean_dir)
+        if not clean.where(F.col("batch_id") == batch_id).isEmpty():
+            return  # published before a crash; streams may have read these files already
+        new = _first_per_id(batch).join(clean.select("delivery_id"), "delivery_id", "left_anti")
         out = new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
         out.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(clean_dir)
 
@@ -65,8 +67,9 @@ def start_first_record_dedup(spark: SparkSession, landing: str, clean_dir: str,
                              files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Continuously append first records to the clean delivery table.
 
-    The clean table is partitioned by ``batch_id``; a batch replayed after a
-    failure rewrites exactly its own partition, so no id is emitted twice.
+    The clean table is partitioned by ``batch_id``, and a batch's partition
+    appears whole. A batch replayed after a failure leaves a published partition
+    as it is, so no id is emitted twice and no reader counts a row twice.
     """
     spark.createDataFrame([], CLEAN_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(clean_dir)
     w = delivery_stream(spark, landing, files_per_batch).writeStream.foreachBatch(_dedup_batch(spark, clean_dir))

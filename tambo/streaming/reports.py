@@ -7,10 +7,12 @@ join to prices) and appends the rows that are newer than the fact table's
 mark. Editions inside a batch are taken in publication order, each raising
 the mark for the next one, exactly as a sequence of batch loads would.
 
-Output goes to an append table partitioned by ``batch_id``; a replayed batch
-(after a crash between writing and committing) overwrites its own partition,
-so no row is written twice. The checkpoint remembers which files were
-processed, so a restart only picks up new files.
+A batch's rows are first written to a log partitioned by ``batch_id`` and then
+appended to the fact table where they are newer than its mark at that moment.
+A batch replayed after a crash takes its logged rows; if they had reached the
+fact table, the mark has moved past them and nothing is appended again. Batch
+loads and the stream can therefore take turns on one table. The checkpoint
+remembers which files were processed, so a restart only picks up new files.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tambo.operators import reports as R
+from tambo.sources import store
 from tambo.sources.tables import MONTHLY_FACTS, REPORT_CELLS
 
 APPENDED_COLUMNS = ["file_path", *R.FACT_ORDER]
@@ -56,22 +59,25 @@ def edition_rows_after_marks(cells: DataFrame, areas: DataFrame, mark) -> tuple[
     return out.select(*APPENDED_COLUMNS), status
 
 
-MARK_SCHEMA = T.StructType([T.StructField("mark", T.DateType())])
+def _process_batch(spark: SparkSession, areas_path: str, facts_path: str, out_dir: str, quarantine_dir: str):
+    def logged(batch_id: int) -> DataFrame:
+        return spark.read.schema(APPENDED_SCHEMA).parquet(out_dir).where(F.col("batch_id") == batch_id)
 
+    def write(rows: DataFrame, batch_id: int, path: str) -> None:
+        out = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+        out.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
-def _process_batch(spark: SparkSession, areas_path: str, mark_dir: str, out_dir: str, quarantine_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        areas = spark.read.parquet(areas_path)
-        start = spark.read.schema(MARK_SCHEMA).parquet(mark_dir).select(F.col("mark").alias("period"))
-        appended = spark.read.schema(APPENDED_SCHEMA).parquet(out_dir).where(F.col("batch_id") != batch_id).select("period")
-        mark = start.unionByName(appended).agg(F.max("period")).first()[0]
-        cells = batch.persist()
-        rows, status = edition_rows_after_marks(cells, areas, mark)
-        conf = {"partitionOverwriteMode": "dynamic"}
-        rows.withColumn("batch_id", F.lit(batch_id)).write.options(**conf).mode("overwrite").partitionBy("batch_id").parquet(out_dir)
-        status.where(F.col("status") != "ok").withColumn("batch_id", F.lit(batch_id)).write.options(**conf).mode(
-            "overwrite").partitionBy("batch_id").parquet(quarantine_dir)
-        cells.unpersist()
+        facts = store.read_stored(spark, facts_path, MONTHLY_FACTS)
+        if logged(batch_id).isEmpty():
+            mark = facts.agg(F.max("period")).first()[0]
+            cells = batch.persist()
+            rows, status = edition_rows_after_marks(cells, spark.read.parquet(areas_path), mark)
+            write(status.where(F.col("status") != "ok"), batch_id, quarantine_dir)
+            write(rows, batch_id, out_dir)
+            cells.unpersist()
+        new = R.newer_than_mark(logged(batch_id), facts)
+        store.append_rows(new.select(*MONTHLY_FACTS.fieldNames()), facts_path)
 
     return run
 
@@ -79,24 +85,18 @@ def _process_batch(spark: SparkSession, areas_path: str, mark_dir: str, out_dir:
 def start_report_ingest(spark: SparkSession, landing: str, areas_path: str, facts_path: str, out_dir: str,
                         quarantine_dir: str, checkpoint: str, available_now: bool = True,
                         files_per_batch: int | None = None) -> StreamingQuery:
-    """Stream arriving edition files into appended fact rows.
+    """Stream arriving edition files into the fact table at ``facts_path``.
 
-    The fact table's mark is read once, when the stream is first started, and
-    kept as a one-row table beside the checkpoint; each batch then needs only
-    that row and the periods already appended, not a scan of the fact table.
-    A batch may hold many editions; they are applied in publication order.
+    Each batch reads the table's current mark. ``out_dir`` logs the appended
+    rows with the edition they came from. A batch may hold many editions; they
+    are applied in publication order.
     """
     spark.createDataFrame([], APPENDED_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(out_dir)
-    mark_dir = f"{checkpoint}/start_mark"
-    spark.createDataFrame([], MARK_SCHEMA).write.mode("append").parquet(mark_dir)
-    if spark.read.schema(MARK_SCHEMA).parquet(mark_dir).limit(1).count() == 0:
-        mark = spark.read.schema(MONTHLY_FACTS).parquet(facts_path).agg(F.max("period").alias("mark"))
-        mark.write.mode("append").parquet(mark_dir)
     reader = spark.readStream.schema(REPORT_CELLS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing)
-    w = stream.writeStream.foreachBatch(_process_batch(spark, areas_path, mark_dir, out_dir, quarantine_dir)).option(
+    w = stream.writeStream.foreachBatch(_process_batch(spark, areas_path, facts_path, out_dir, quarantine_dir)).option(
         "checkpointLocation", checkpoint
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

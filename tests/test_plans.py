@@ -65,6 +65,21 @@ def test_keyed_jobs_do_not_gather_into_one_partition(spark, sf01):
         assert "SinglePartition" not in plan(job(spark, sf01)), job.__name__
 
 
+def test_building_a_job_starts_no_spark_job(spark, sf01):
+    sc = spark.sparkContext
+    sc.setJobGroup("building", "jobs started while plans are built")
+    for job in (I.volume_cells_long, I.price_cells_long, I.crosswalk_rejects, I.report_revisions, I.load_control_totals,
+                D.weekly_rollup, D.delivery_monthly_facts, D.event_week_impact):
+        job(spark, sf01)
+        assert not sc.statusTracker().getJobIdsForGroup("building"), job.__name__
+    sc.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_load_scans_report_cells_once_per_sheet_and_status(spark, sf01):
+    scans = [line for line in plan(I.load_control_totals(spark, sf01)).split("\n") if "FileScan" in line]
+    assert sum("report_cells" in line for line in scans) == 4  # two sheets, each with its files' status
+
+
 facts_rows = st.lists(
     st.tuples(
         st.sampled_from(["A", "B", "C"]),

@@ -1,11 +1,15 @@
-"""Streaming first-record dedup on small made-up delivery files."""
+"""Streaming jobs on small made-up delivery files and on stored report cells."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from tambo.sources.tables import DELIVERIES
+from pyspark.sql import functions as F
+
+from tambo.plans import ingest as I
+from tambo.sources.tables import DELIVERIES, MONTHLY_FACTS, table_path
 from tambo.streaming import deliveries as SD
+from tambo.streaming import reports as SR
 
 
 def _row(i, recorded, litres):
@@ -58,3 +62,40 @@ def test_weekly_stream_splits_late_records(spark, tmp_path):
     weeks = {(r["company_code"], r["week"]): (r["volume"], r["deliveries"], r["producers"]) for r in spark.read.parquet(out).collect()}
     assert weeks == {("A", monday): (15.0, 2, 2)}
     assert [r["delivery_id"] for r in spark.read.parquet(late).collect()] == [3]
+
+
+def test_a_replayed_batch_leaves_published_files_alone(spark, tmp_path):
+    clean = str(tmp_path / "clean")
+    spark.createDataFrame([], SD.CLEAN_SCHEMA).write.partitionBy("batch_id").parquet(clean)
+    batch = spark.createDataFrame([_row(1, dt.datetime(2021, 3, 1, 8), 10.0)], DELIVERIES)
+    files = []
+    for _ in range(2):
+        SD._dedup_batch(spark, clean)(batch, 0)
+        files.append(sorted(str(p) for p in (tmp_path / "clean").rglob("*.parquet")))
+    assert files[0] == files[1]
+    assert SD.read_clean(spark, clean).count() == 1
+
+
+def test_report_stream_appends_to_the_fact_table_and_sees_other_loads(spark, sf01, tmp_path):
+    landing, facts, out, bad, ckpt = (str(tmp_path / n) for n in ("landing", "facts", "log", "bad", "ckpt"))
+    status = I.status(spark, sf01).where("status = 'ok' and kind = 'volume'")
+    company = status.groupBy("company_code").count().orderBy(F.desc("count"), "company_code").first()[0]
+    editions = [r["file_path"] for r in status.where(F.col("company_code") == company).orderBy("published").collect()]
+    cells = I.cells(spark, sf01)
+    spark.createDataFrame([], MONTHLY_FACTS).write.parquet(facts)
+
+    def arrive(path):
+        cells.where(F.col("file_path") == path).coalesce(1).write.mode("append").parquet(landing)
+        SR.start_report_ingest(spark, landing, table_path(sf01, "area_codes"), facts, out, bad, ckpt).awaitTermination()
+        return spark.read.parquet(facts)
+
+    first = arrive(editions[0])
+    n = first.count()
+    assert n > 0 and n == spark.read.parquet(out).count()
+    # another load (a made-up row) moves the mark beyond every later edition
+    later = first.limit(1).withColumn("period", F.lit(dt.date(2090, 1, 1)))
+    spark.createDataFrame(later.collect(), MONTHLY_FACTS).write.mode("append").parquet(facts)
+    assert arrive(editions[-1]).count() == n + 1
+    # a replay of the first batch appends nothing
+    SR._process_batch(spark, table_path(sf01, "area_codes"), facts, out, bad)(cells.where(F.col("file_path") == editions[0]), 0)
+    assert spark.read.parquet(facts).count() == n + 1
