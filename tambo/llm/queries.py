@@ -17,6 +17,7 @@ from tambo.llm.quality_rules import clean_lines
 from tambo.llm.tokens import token_counts
 from tambo.llm.toxicity import score_toxicity
 from tambo.llm.vector_search import top_inner_products
+from tambo.llm.whitening import whitened_components
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -86,3 +87,8 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Long passages of every document that an earlier document has too."""
     return repeated_passages(documents(spark, base))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding, to compare vectors without a few directions ruling."""
+    return whitened_components(spark.read.parquet(f"{base}/embeddings.parquet"))

@@ -1,14 +1,16 @@
 """Exact search for the highest inner products with M-trees.
 
-Vectors are dealt into blocks of bounded size and each block becomes an M-tree:
-pages of entries, every entry of an inner page with a routing vector, the
-radius that covers what lies below it and its distance to the page's own
-routing vector. One more coordinate gives all vectors of a tree the same norm,
-which makes the highest inner product the smallest distance.
-
-A search opens the most promising page first. Stored distances and the triangle
-inequality rule out entries before any distance to them is computed. Blocks of
-queries meet every tree, and each query keeps its best over all trees.
+Vectors that lie near each other are dealt into blocks of bounded size and each
+block becomes an M-tree: pages of entries, every entry of an inner page with a
+routing vector, the radius that covers what lies below it and its distance to
+the page's own routing vector. One more coordinate gives all vectors of a tree
+the same norm, which makes the highest inner product the smallest distance.
+
+A group of queries searches a tree together and opens the page that is most
+promising for any of them first. Stored distances and the triangle inequality
+rule out entries before any distance to them is computed. A leaf is scored for
+all queries that still need it in one product. Within a task each query takes
+its best so far from tree to tree, so that later trees are ruled out sooner.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from tambo.llm.store import stored
 
 #: Entries of a page, vectors of a tree at most (about), queries that are searched for together.
 PAGE, TREE, QUERIES = 256, 16_384, 2_048
+#: Vectors around which the others are gathered, at most; groups of queries whose best a task remembers.
+PIVOTS, REMEMBERED = 256, 100
 
 
 @dataclass
@@ -71,47 +75,64 @@ def plant(vectors: np.ndarray, ids: np.ndarray) -> tuple[float, np.ndarray, Page
     return squares.max(), even[0], grow(even, ids, even[0])
 
 
-def search(tree: tuple[float, np.ndarray, Page], query: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-    """The ``k`` highest (score, -id) of a tree, without the query's own id."""
+@dataclass
+class Best:
+    """The ``k`` best rows of every query so far, best first; free places score minus infinity."""
+
+    scores: np.ndarray
+    ids: np.ndarray
+
+    def add(self, asked: np.ndarray, scores: np.ndarray, ids: np.ndarray, own: np.ndarray) -> None:
+        """Take in a row of ``scores`` for each query in ``asked``, but not a query's ``own`` id."""
+        k = self.scores.shape[1]
+        row, column = np.nonzero(scores >= self.scores[asked, -1:])
+        other = ids[column] != own[asked[row]]
+        row, column = row[other], column[other]
+        touched = np.unique(row)
+        query = np.concatenate([asked[row], np.repeat(asked[touched], k)])
+        score = np.concatenate([scores[row, column], self.scores[asked[touched]].ravel()])
+        found = np.concatenate([ids[column], self.ids[asked[touched]].ravel()])
+        order = np.lexsort((found, -score, query))
+        query = query[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        order, query, place = order[place < k], query[place < k], place[place < k]
+        self.scores[query, place], self.ids[query, place] = score[order], found[order]
+
+
+def search(tree: tuple[float, np.ndarray, Page], queries: np.ndarray, own: np.ndarray, best: Best) -> int:
+    """Bring ``best`` up to date with a tree; returns how many scores were computed."""
     norm, centre, root = tree
-    point = np.append(query, 0.0)
-    total = norm + (query**2).sum()
-    best: list[tuple[int, int]] = []  # a heap whose first entry is the worst of the best
-    limit = np.inf  # distance beyond which nothing can reach the best k, with room for rounding
-    queue = [(0.0, 0, float(distances(centre[None], point)[0]), root)]
-    number = 1
+    points = np.column_stack([queries, np.zeros(len(queries))])
+    total = norm + (queries**2).sum(1)
+
+    def limits(asked: np.ndarray) -> np.ndarray:
+        """Distances beyond which nothing can reach the best k, with room for rounding."""
+        return np.sqrt(np.maximum(total[asked] - 2 * (best.scores[asked, -1] - 0.5), 0.0)) * (1 + 1e-9)
+
+    everyone = np.arange(len(queries))
+    queue = [(0.0, 0, everyone, np.zeros(len(queries)), distances(points, centre), root)]
+    number = computed = 0
     while queue:
-        bound, _, to_centre, page = heapq.heappop(queue)
-        if bound > limit:
-            break
-        reach = np.abs(to_centre - page.near) - (0 if page.radius is None else page.radius)
-        open_ = np.flatnonzero(reach <= limit)
-        if not len(open_):
+        _, _, asked, bound, to_centre, page = heapq.heappop(queue)
+        needed = bound <= limits(asked)
+        asked, to_centre = asked[needed], to_centre[needed]
+        if not len(asked):
             continue
+        reach = np.abs(to_centre[:, None] - page.near) - (0 if page.radius is None else page.radius)
+        possible = reach <= limits(asked)[:, None]
+        open_, now = np.flatnonzero(possible.any(0)), possible.any(1)
         if page.children is None:
-            scores = np.rint(page.vectors[open_, :-1] @ query).astype(np.int64)
-            ids = page.ids[open_]
-            scores, ids = scores[ids != own], ids[ids != own]
-            if len(best) == k:
-                ids, scores = ids[scores >= best[0][0]], scores[scores >= best[0][0]]
-            if len(ids) > k:
-                top = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[top], scores[top]
-            for entry in zip(scores.tolist(), (-ids).tolist()):
-                if len(best) < k:
-                    heapq.heappush(best, entry)
-                elif entry > best[0]:
-                    heapq.heapreplace(best, entry)
-            if len(best) == k:
-                limit = np.sqrt(max(total - 2 * (best[0][0] - 0.5), 0.0)) * (1 + 1e-9)
+            scores = np.rint(queries[asked[now]] @ page.vectors[open_, :-1].T)
+            computed += scores.size
+            best.add(asked[now], scores, page.ids[open_], own)
             continue
-        to_routes = distances(page.vectors[open_], point)
-        for i, d in zip(open_.tolist(), to_routes.tolist()):
-            low = max(0.0, d - page.radius[i])
-            if low <= limit:
-                heapq.heappush(queue, (low, number, d, page.children[i]))
-                number += 1
-    return best
+        for i in open_.tolist():
+            some = possible[:, i]
+            to_route = distances(points[asked[some]], page.vectors[i])
+            low = np.maximum(0.0, to_route - page.radius[i])
+            number += 1
+            heapq.heappush(queue, (low.min(), number, asked[some], low, to_route, page.children[i]))
+    return computed
 
 
 def top_inner_products(
@@ -129,37 +150,67 @@ def top_inner_products(
     finite = F.forall(F.col(vector_column).cast("array<double>"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col(id_column).isNotNull() & finite & (F.size(vector_column) > 0))
     rows = usable.select(F.col(id_column).cast("long").alias("id"), whole.alias("v"), F.coalesce(is_query, F.lit(False)).alias("q"))
-    rows = rows.dropDuplicates(["id", "v"]).withColumn("d", F.size("v"))
-    sizes = stored(rows.groupBy("d").agg(F.count("*").alias("n"), F.count_if("q").alias("m")), "vector-counts")
-    dealt = rows.join(sizes, "d")
-    place = lambda total, size: F.pmod(F.xxhash64("id"), F.ceil(F.col(total) / size)).cast("int")
-
-    def packed(df: DataFrame, size: int, total: str) -> DataFrame:
-        return df.withColumn("block", place(total, size)).groupBy("d", "block")
+    rows = rows.groupBy("id", "v").agg(F.max("q").alias("q")).withColumn("d", F.size("v"))
+    rows = stored(rows, "vectors")
+    pivots: dict[int, np.ndarray] = {}
+    for v, d in rows.select("v", "d").orderBy(F.xxhash64("id"), "v").limit(PIVOTS).toLocalIterator():
+        pivots[d] = np.vstack([*pivots.get(d, ()), v])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Number of the nearest pivot for every row."""
+        for batch in batches:
+            near = np.zeros(batch.num_rows, np.int32)
+            sizes, vectors = batch.column(3).to_numpy(), batch.column(1)
+            for d in set(sizes.tolist()) & set(pivots):
+                of = np.flatnonzero(sizes == d)
+                x = np.asarray(vectors.take(pa.array(of)).flatten()).reshape(-1, d)
+                near[of] = ((pivots[d] ** 2).sum(1) - 2 * x @ pivots[d].T).argmin(1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near)], ["id", "v", "q", "d", "near"])
+
+    rows = stored(rows.select("id", "v", "q", "d").mapInArrow(gather, "id long, v array<double>, q boolean, d int, near int"), "gathered")
+    # Pivots share a tree while they have few vectors; one with many has several trees.
+    sizes = rows.groupBy("d", "near").agg(F.count("*").alias("n"), F.count_if("q").alias("m"))
+    before = F.sum("n").over(Window.partitionBy("d").orderBy("near")) - F.col("n")
+    sizes = stored(sizes.withColumn("shelf", F.floor(before / TREE)), "vector-counts")
+    dealt = rows.join(sizes, ["d", "near"])
+    place = lambda total, size: F.pmod(F.xxhash64("id"), F.ceil(F.col(total) / size))
 
     def tree(key: tuple, table: pa.Table) -> pa.Table:
         v = np.array(table.column("v").combine_chunks().flatten()).reshape(table.num_rows, -1)
         planted = pickle.dumps(plant(v, table.column("id").to_numpy()))
-        return pa.table({"d": pa.array([key[0].as_py()], pa.int32()), "block": pa.array([key[1].as_py()], pa.int32()), "tree": pa.array([planted], pa.binary())})
+        return pa.table({"d": pa.array([key[0].as_py()], pa.int32()), "block": pa.array([key[1].as_py()], pa.int64()), "tree": pa.array([planted], pa.binary())})
 
-    def gather(key: tuple, table: pa.Table) -> pa.Table:
-        v = np.array(table.column("v").combine_chunks().flatten()).reshape(table.num_rows, -1)
-        asked = pickle.dumps((table.column("id").to_numpy(), v))
-        return pa.table({"d": pa.array([key[0].as_py()], pa.int32()), "asked": pa.array([asked], pa.binary())})
-
-    trees = stored(packed(dealt, TREE, "n").applyInArrow(tree, "d int, block int, tree binary"), "trees")
-    asked = packed(dealt.where("q"), QUERIES, "m").applyInArrow(gather, "d int, asked binary")
-    asked = asked.join(sizes, "d").select("d", "asked", F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / TREE).cast("int") - 1)).alias("block"))
+    shelved = dealt.select("id", "v", "d", (F.shiftleft("shelf", 32) + place("n", TREE)).alias("block"))
+    trees = stored(shelved.groupBy("d", "block").applyInArrow(tree, "d int, block long, tree binary"), "trees")
+    places = trees.groupBy("d").agg(F.collect_list("block").alias("blocks"))  # one number for every 16,384 vectors or so
+    group = F.struct("d", "shelf", place("m", QUERIES).alias("part"))
+    asked = dealt.where("q").groupBy("d", group.alias("group")).agg(F.collect_list(F.struct("id", "v")).alias("asked"))
+    asked = asked.join(places, "d").select("d", F.explode("blocks").alias("block"), F.xxhash64("group").alias("group"), "asked")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for planted, asked in zip(*(c.to_pylist() for c in batch.columns)):
-                planted, (ids, points) = pickle.loads(planted), pickle.loads(asked)
-                found = [(q, -i, s) for q, p in zip(ids.tolist(), points) for s, i in search(planted, p, q, k)]
-                columns = zip(*found) if found else [()] * 3
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query_id", "vec_id", "score"])
+        memory: dict[int, tuple[np.ndarray, Best]] = {}
 
-    met = trees.join(asked, ["d", "block"]).repartition("d", "block", F.xxhash64("asked")).select("tree", "asked")
+        def found() -> Iterator[pa.RecordBatch]:
+            for ids, best in memory.values():
+                query, place = np.nonzero(best.scores > -np.inf)
+                columns = ids[query], best.ids[query, place], best.scores[query, place].astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+            memory.clear()
+
+        for batch in batches:
+            for i in range(batch.num_rows):
+                planted, asked = pickle.loads(batch.column(0)[i].as_py()), batch.column(2)[i].values
+                ids = asked.field("id").to_numpy()
+                points = np.asarray(asked.field("v").flatten()).reshape(len(ids), -1)
+                group = batch.column(1)[i].as_py()
+                if group not in memory:
+                    if len(memory) == REMEMBERED:
+                        yield from found()
+                    memory[group] = ids, Best(np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64))
+                search(planted, points, ids, memory[group][1])
+        yield from found()
+
+    met = trees.join(asked, ["d", "block"]).select("tree", "group", "asked")
     found = met.mapInArrow(find, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
