@@ -84,15 +84,15 @@ def consolidated(actuals: DataFrame, archive: DataFrame) -> DataFrame:
     return act.unionByName(fc)
 
 
-def forecast_errors(actuals: DataFrame, archive: DataFrame) -> DataFrame:
+def forecast_errors(actuals: DataFrame, archive: DataFrame, *further: str) -> DataFrame:
     """Each actual month paired with every archived forecast of it, with errors.
 
     Positive errors mean over-forecast; relative errors are fractions and null
-    when the actual is null or zero.
+    when the actual is null or zero. ``further`` archive columns come last.
     """
     fc = archive.select(
         "company_code", "period", "monthly_forecast", "daily_forecast",
-        run_label("run_name").alias("run_name"), "run_ts",
+        run_label("run_name").alias("run_name"), "run_ts", *further,
     )
     pairs = actuals.select("company_code", "period", "volume", "avg_price", "daily_volume").join(fc, ["company_code", "period"])
     return pairs.select(
@@ -102,6 +102,7 @@ def forecast_errors(actuals: DataFrame, archive: DataFrame) -> DataFrame:
         (F.try_divide(F.col("monthly_forecast"), F.col("volume")) - 1).alias("monthly_rel"),
         (F.col("daily_forecast") - F.col("daily_volume")).alias("daily_error"),
         (F.try_divide(F.col("daily_forecast"), F.col("daily_volume")) - 1).alias("daily_rel"),
+        *further,
     )
 
 
@@ -128,11 +129,19 @@ def report_labels(errors: DataFrame) -> DataFrame:
     )
 
 
-def error_by_horizon(errors: DataFrame) -> DataFrame:
-    """Accuracy by months ahead: position of the period within its execution."""
-    rows = errors.where(F.col("monthly_rel").isNotNull())
-    w = Window.partitionBy(*EXECUTION).orderBy("period")
-    rows = rows.withColumn("horizon", F.dense_rank().over(w).cast("int"))
+def with_horizon(archive: DataFrame) -> DataFrame:
+    """Archive rows with the position of their period among all periods of the same stored execution.
+
+    Months without an actual or a forecast count, so they don't move later ones
+    to a shorter horizon.
+    """
+    place = F.dense_rank().over(Window.partitionBy(*EXECUTION).orderBy("period"))
+    return archive.withColumn("horizon", place.cast("int"))
+
+
+def error_by_horizon(actuals: DataFrame, archive: DataFrame) -> DataFrame:
+    """Accuracy of archived forecasts by months ahead."""
+    rows = forecast_errors(actuals, with_horizon(archive), "horizon").where(F.col("monthly_rel").isNotNull())
     return rows.groupBy("horizon").agg(
         F.count("*").alias("pairs"),
         F.avg(F.abs("monthly_rel")).alias("mape"),

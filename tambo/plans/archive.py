@@ -43,10 +43,10 @@ def forecast_errors(spark: SparkSession, base: str) -> DataFrame:
     return A.forecast_errors(actuals(spark, base), archive(spark, base))
 
 
-def publish_report(spark: SparkSession, base: str, out_dir: str, run_date: dt.date | None = None) -> dict[str, str]:
+def publish_report(spark: SparkSession, base: str, out_dir: str, run_date: dt.date | None = None, actual_end=ACTUAL_END) -> dict[str, str]:
     """Write the error, consolidated and run-extent tables and export two text files.
 
-    The exports land under ``<out_dir>/<run date>/``. Returns the written paths.
+    Actuals count up to ``actual_end``. The exports land under ``<out_dir>/<run date>/``. Returns the written paths.
     """
     run_date = run_date or dt.date.today()
     paths = {
@@ -56,8 +56,9 @@ def publish_report(spark: SparkSession, base: str, out_dir: str, run_date: dt.da
         "consolidated_csv": f"{out_dir}/{run_date.isoformat()}/consolidado",
         "errors_csv": f"{out_dir}/{run_date.isoformat()}/errores_pronostico",
     }
-    store.write_table(forecast_errors(spark, base), paths["errors"])
-    store.write_table(forecast_consolidated(spark, base), paths["consolidated"])
+    known, archived = actuals(spark, base, actual_end), archive(spark, base)
+    store.write_table(A.forecast_errors(known, archived), paths["errors"])
+    store.write_table(A.consolidated(known, archived), paths["consolidated"])
     consolidated = spark.read.parquet(paths["consolidated"])
     store.write_table(A.run_extent(consolidated), paths["run_extent"])
     store.export_csv(consolidated, paths["consolidated_csv"])
@@ -105,7 +106,7 @@ def delete_run_from(spark: SparkSession, path: str, name: str = DEFAULT_RUN, ts:
     """
     stored = store.read_stored(spark, path, FORECAST_ARCHIVE)
     before = stored.where(A.run_match(name, ts)).count()
-    store.rewrite_table(spark, A.without_run(stored, name, ts), path)
+    store.rewrite_table(spark, path, FORECAST_ARCHIVE, lambda rows: A.without_run(rows, name, ts))
     reread = store.read_stored(spark, path, FORECAST_ARCHIVE)
     after = reread.where(A.run_match(name, ts)).count()
     print(f"delete_run {name!r} ts={ts}: {before} rows before, {after} after")
@@ -122,7 +123,7 @@ def delete_date_range_from(spark: SparkSession, path: str, a=dt.date(2023, 3, 1)
     """Delete fact rows with ``a <= period <= b`` from the table at ``path``."""
     stored = store.read_stored(spark, path, MONTHLY_FACTS)
     before = stored.where(A.date_range_match(a, b)).count()
-    store.rewrite_table(spark, A.without_date_range(stored, a, b), path)
+    store.rewrite_table(spark, path, MONTHLY_FACTS, lambda rows: A.without_date_range(rows, a, b))
     reread = store.read_stored(spark, path, MONTHLY_FACTS)
     after = reread.where(A.date_range_match(a, b)).count()
     print(f"delete_date_range {a}..{b}: {before} rows before, {after} after")
@@ -153,7 +154,7 @@ def target_consistency(spark: SparkSession, base: str) -> DataFrame:
 
 def forecast_error_by_horizon(spark: SparkSession, base: str) -> DataFrame:
     """Accuracy of archived forecasts by months ahead."""
-    return A.error_by_horizon(forecast_errors(spark, base))
+    return A.error_by_horizon(actuals(spark, base), archive(spark, base))
 
 
 def accuracy_table(spark: SparkSession, base: str) -> DataFrame:
@@ -222,9 +223,10 @@ FROM forecast_archive
 """
 
 FORECAST_ERROR_BY_HORIZON_SQL = f"""
-WITH r AS ({FORECAST_REPORT_SQL}),
-h AS (SELECT *, dense_rank() OVER (PARTITION BY company_code, run_name, run_ts ORDER BY period) AS horizon
-      FROM r WHERE monthly_rel IS NOT NULL)
+WITH a AS ({_ACTUALS}),
+p AS (SELECT *, dense_rank() OVER (PARTITION BY company_code, run_name, run_ts ORDER BY period) AS horizon FROM forecast_archive),
+h AS (SELECT horizon, p.monthly_forecast / nullif(a.volume, 0) - 1 AS monthly_rel FROM p JOIN a USING (company_code, period)
+      WHERE monthly_rel IS NOT NULL)
 SELECT CAST(horizon AS INTEGER) AS horizon, count(*) AS pairs, avg(abs(monthly_rel)) AS mape,
        avg(monthly_rel) AS bias, max(abs(monthly_rel)) AS worst
 FROM h GROUP BY horizon

@@ -66,12 +66,11 @@ def new_fact_rows(spark: SparkSession, base: str, how: str = "left", stored: Dat
     return R.newer_than_mark(rows, stored if stored is not None else facts(spark, base))
 
 
-def load_reports(spark: SparkSession, base: str, facts_path: str, out_dir: str, how: str = "left") -> DataFrame:
-    """The full report load into the fact table at ``facts_path``.
+def prepare_load(spark: SparkSession, base: str, facts_path: str, out_dir: str, how: str = "left") -> DataFrame:
+    """What the next report load will append to the fact table at ``facts_path``.
 
-    Writes the file status and the quarantine of bad files, the unmatched area
-    spellings, and the rows to append; prints control totals; appends; then
-    checks that a second run would append nothing. Returns the appended rows.
+    Writes the file status, the quarantine of bad files, the unmatched area
+    spellings, the latest editions' rows and, last, the rows to append.
     """
     c, a = cells(spark, base), areas(spark, base)
     store.write_table(R.file_status(c), f"{out_dir}/file_status")
@@ -82,7 +81,17 @@ def load_reports(spark: SparkSession, base: str, facts_path: str, out_dir: str,
     edition_rows = spark.read.schema(MONTHLY_FACTS).parquet(f"{out_dir}/edition_rows").select(*R.FACT_ORDER)
     stored = store.read_stored(spark, facts_path, MONTHLY_FACTS)
     store.write_table(R.newer_than_mark(edition_rows, stored), f"{out_dir}/appended")
-    appended = spark.read.schema(MONTHLY_FACTS).parquet(f"{out_dir}/appended").select(*R.FACT_ORDER)
+    return spark.read.schema(MONTHLY_FACTS).parquet(f"{out_dir}/appended").select(*R.FACT_ORDER)
+
+
+def load_reports(spark: SparkSession, base: str, facts_path: str, out_dir: str, how: str = "left") -> DataFrame:
+    """The full report load into the fact table at ``facts_path``.
+
+    Prepares the load, prints its control totals, appends, then checks that a
+    second run would append nothing. Returns the appended rows.
+    """
+    appended = prepare_load(spark, base, facts_path, out_dir, how)
+    edition_rows = spark.read.schema(MONTHLY_FACTS).parquet(f"{out_dir}/edition_rows")
     for r in R.control_totals(appended).orderBy("period").collect():
         print(f"load {r['period']}: rows={r['rows']} volume={r['volume']} price={r['price']}")
     store.append_rows(appended.select(*[f.name for f in MONTHLY_FACTS.fields]), facts_path)
@@ -114,6 +123,15 @@ def ingest_reports_inner(spark: SparkSession, base: str, facts_path: str | None
     return load_reports(spark, base, path, out_dir, "inner")
 
 
+def compact_facts(spark: SparkSession, facts_path: str) -> DataFrame:
+    """Fold the small pieces that loads and streams have appended to the fact table into one rewrite of it.
+
+    Readers and a running report stream go on meanwhile. Returns the table.
+    """
+    store.compact_table(spark, facts_path, MONTHLY_FACTS)
+    return store.read_stored(spark, facts_path, MONTHLY_FACTS).select(*R.FACT_ORDER)
+
+
 def load_control_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per-month rows and plain sums of what the next load would append."""
     return R.control_totals(new_fact_rows(spark, base, "left"))
@@ -136,7 +154,7 @@ def merge_report_revisions(spark: SparkSession, base: str, facts_path: str | Non
     editions = R.edition_facts(cells(spark, base), areas(spark, base), checked, "left")
     path = facts_path or f"{out_dir}/monthly_facts"
     if facts_path:
-        store.rewrite_table(spark, R.merge_facts(store.read_stored(spark, path, MONTHLY_FACTS), editions), path)
+        store.rewrite_table(spark, path, MONTHLY_FACTS, lambda rows: R.merge_facts(rows, editions))
     else:
         store.write_table(R.merge_facts(facts(spark, base), editions), path)
     return store.read_stored(spark, path, MONTHLY_FACTS).select(*R.FACT_ORDER)

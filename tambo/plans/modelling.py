@@ -112,7 +112,7 @@ def _archive_copy(spark: SparkSession, base: str, name: str) -> str:
     return path
 
 
-def _stage_run(series: DataFrame, cutoff: dt.date, run_ts: dt.datetime, path: str) -> DataFrame:
+def stage_run(series: DataFrame, cutoff: dt.date, run_ts: dt.datetime, path: str) -> DataFrame:
     """Refit on ``series``, forecast 13 months and write the archive rows of the cutoff's run to ``path``."""
     preds = FC.forecast_boosted(fit_models(series, KEYS, None), _future(series, KEYS), KEYS)
     rows = side_by_side(preds, KEYS).select(
@@ -129,7 +129,7 @@ def forecast_run(spark: SparkSession, base: str, cutoff: dt.date = DEFAULT_CUTOF
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     path = archive_path or _archive_copy(spark, base, "forecast_run")
     series = company_series(spark, base, S.DEFAULT_START, cutoff)
-    appended = _stage_run(series, cutoff, run_ts, f"{new_work_dir(spark, 'forecast_run_rows')}/rows")
+    appended = stage_run(series, cutoff, run_ts, f"{new_work_dir(spark, 'forecast_run_rows')}/rows")
     store.append_rows(appended, path)
     return appended
 
@@ -180,9 +180,9 @@ def backfill_forecast_runs(spark: SparkSession, base: str, cutoffs: list[dt.date
     path = archive_path or _archive_copy(spark, base, "backfill_forecast_runs")
     staged = new_work_dir(spark, "backfill_rows")
     for cutoff in cutoffs:
-        archived = spark.read.schema(FORECAST_ARCHIVE).parquet(path).where(F.col("run_name") == run_name(cutoff))
+        archived = store.read_stored(spark, path, FORECAST_ARCHIVE).where(F.col("run_name") == run_name(cutoff))
         pending = company_series(spark, base, S.DEFAULT_START, cutoff).join(archived.select(*KEYS), KEYS, "left_anti")
-        store.append_rows(_stage_run(pending, cutoff, run_ts[cutoff], f"{staged}/{cutoff:%Y-%m}"), path)
+        store.append_rows(stage_run(pending, cutoff, run_ts[cutoff], f"{staged}/{cutoff:%Y-%m}"), path)
     runs = [f"{staged}/{cutoff:%Y-%m}" for cutoff in cutoffs]
     return spark.read.schema(FORECAST_ARCHIVE).parquet(*runs).select(*ARCHIVE_COLUMNS)
 

@@ -8,6 +8,7 @@ what the matching job returns; the tests run them on DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tambo.operators import series as S
 from tambo.sources.tables import read_table
@@ -25,6 +26,12 @@ def company_series(spark: SparkSession, base: str, start=S.DEFAULT_START, end=S.
     return S.rollup_series(facts(spark, base), KEYS, start, end)
 
 
+def known_volumes(spark: SparkSession, base: str, end=S.DEFAULT_END) -> DataFrame:
+    """Monthly volume of every company from its known values; a month without any is missing."""
+    rows = facts(spark, base).where(F.col("period") <= F.lit(end).cast("date"))
+    return rows.groupBy(*KEYS, "period").agg(F.sum("volume").alias("volume")).where(F.col("volume").isNotNull())
+
+
 def monthly_series(spark: SparkSession, base: str) -> DataFrame:
     """National monthly series: all companies and areas rolled into one."""
     return S.rollup_series(facts(spark, base), [], S.DEFAULT_START, S.DEFAULT_END)
@@ -100,7 +107,7 @@ def high_watermark(spark: SparkSession, base: str) -> DataFrame:
     return S.high_watermark(facts(spark, base))
 
 
-_ROLLUP_SELECT = """
+ROLLUP_SELECT = """
   CASE WHEN count(*) FILTER (WHERE volume IS NULL) > 0 THEN NULL ELSE sum(volume) END AS volume,
   CASE WHEN count(*) FILTER (WHERE volume IS NULL) > 0
          OR count(*) FILTER (WHERE volume <> 0 AND price IS NULL) > 0 THEN NULL
@@ -110,14 +117,14 @@ _ROLLUP_SELECT = """
        / day(last_day(period)) AS daily_volume"""
 
 MONTHLY_SERIES_SQL = f"""
-SELECT period,{_ROLLUP_SELECT}
+SELECT period,{ROLLUP_SELECT}
 FROM monthly_facts
 WHERE period BETWEEN DATE '2010-01-01' AND DATE '2023-06-30'
 GROUP BY period
 """
 
 COMPANY_MONTHLY_SERIES_SQL = f"""
-SELECT company_code, period,{_ROLLUP_SELECT}
+SELECT company_code, period,{ROLLUP_SELECT}
 FROM monthly_facts
 WHERE period BETWEEN DATE '2010-01-01' AND DATE '2023-06-30'
 GROUP BY company_code, period

@@ -1,21 +1,21 @@
 """Writing stored tables: append, rewrite after a delete, and text export.
 
-Tables are Parquet folders. A rewrite first writes the whole new version beside
-the table and then overwrites the table from it, so a stop at any point leaves
-one complete version. This assumes one writer per table at a time (plain
-Parquet has no transactions).
+Tables are Parquet folders. A rewrite publishes a new version of the table in
+one step (see ``versions``), so a stop at any point leaves the old table or the
+new one. From then on the table has versions: read it with ``read_stored`` (or
+``read_table``) and add to it with ``append_rows``.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tambo.functions.columns import csv_text, plain_number_text, shortest_sci_text
+from tambo.sources import versions
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -26,30 +26,42 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     w.parquet(path)
 
 
-def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows to a Parquet table without touching existing files."""
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def append_rows(df: DataFrame, path: str, run: str | None = None) -> None:
+    """Append rows to a Parquet table without touching existing files.
+
+    All rows appear at once if the table has versions or a ``run`` is named. A
+    run's rows are added once, however often the step is repeated.
+    """
+    now = versions.current(df.sparkSession, path)
+    if run is None and not now.number:
+        df.write.mode("append").parquet(path)
+    elif run is None or run not in now.runs:
+        versions.publish(df.sparkSession, path, [versions.write_data(df, path)], run=run)
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a stored Parquet table with its declared schema."""
-    return spark.read.schema(schema).parquet(path)
+    """Read the current version of a stored Parquet table with its declared schema."""
+    folders = versions.locations(path, versions.current(spark, path))
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def rewrite_table(spark: SparkSession, path: str, schema: T.StructType, change: Callable[[DataFrame], DataFrame], run: str | None = None) -> None:
+    """Replace the table at ``path`` with what ``change`` makes of its rows, in one step.
+
+    Rows that other writers add meanwhile stay as they are. Should another
+    writer replace the rows meanwhile, this rewrite fails and changes nothing.
+    """
+    read = versions.current(spark, path)
+    before = spark.read.schema(schema).parquet(*versions.locations(path, read)) if read.folders else spark.createDataFrame([], schema)
+    versions.publish(spark, path, [versions.write_data(change(before), path)], read.folders, run)
 
 
-def rewrite_table(spark: SparkSession, kept: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``kept`` (which may read ``path``).
+def compact_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Fold a table's small files into few large ones; the rows stay the same.
 
-    If the job stops while it overwrites the table, the new version is still
-    whole in the folder ``<path>.next-<id>``; otherwise that folder goes.
+    Adaptive execution sizes the new files from the rows they hold.
     """
-    staged = f"{path.rstrip('/')}.next-{uuid.uuid4().hex[:12]}"
-    write_table(kept, staged)
-    write_table(spark.read.schema(kept.schema).parquet(staged), path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(staged)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    rewrite_table(spark, path, schema, lambda rows: rows.hint("rebalance"))
 
 
 def _text_field(field: T.StructField, sci: str | None) -> F.Column:

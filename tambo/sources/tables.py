@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tambo.sources.store import read_stored
+
 AREA_CODES = T.StructType([
     T.StructField("area_code", T.IntegerType()),
     T.StructField("volume_label", T.StringType()),
@@ -95,4 +97,4 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    return read_stored(spark, table_path(base, name), SCHEMAS[name])

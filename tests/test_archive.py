@@ -10,6 +10,7 @@ from tambo.operators import archive as A
 from tambo.plans import archive as P
 from tambo.session import new_work_dir
 from tambo.sources import store
+from tambo.sources.tables import FORECAST_ARCHIVE
 
 from .conftest import assert_same, data, duck
 
@@ -86,32 +87,19 @@ def test_delete_survives_reread(spark, sf01):
         "not coalesce(period between date'2023-03-01' and date'2023-04-30', false)").count()
 
 
-def test_stopped_rewrite_leaves_a_whole_version(spark, monkeypatch):
-    folder = new_work_dir(spark, "rewrite-test")
-    path, write = f"{folder}/numbers", store.write_table
-    write(spark.range(10), path)
-
-    def stop_at_the_table(df, to):
-        if to == path:
-            raise RuntimeError("stopped")
-        write(df, to)
-
-    with monkeypatch.context() as m, pytest.raises(RuntimeError):
-        m.setattr(store, "write_table", stop_at_the_table)
-        store.rewrite_table(spark, spark.read.parquet(path).where("id > 3"), path)
-    assert spark.read.parquet(path).count() == 10
-    assert spark.read.parquet(f"{path}.next-*").count() == 6
-    other = f"{folder}/others"
-    write(spark.range(10), other)
-    store.rewrite_table(spark, spark.read.parquet(other).where("id > 3"), other)
-    assert spark.read.parquet(other).count() == 6
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        spark.read.parquet(f"{other}.next-*")
-
-
 def test_select_run_with_ts(spark, sf01):
     arch = P.archive(spark, sf01)
     ts = arch.where("run_name = 'Pronostico datos 2023-01'").agg({"run_ts": "min"}).first()[0]
     rows = P.select_run(spark, sf01, ts=ts)
     assert rows.count() > 0 and rows.where(f"run_ts <> timestamp_ntz'{ts}'").count() == 0
     assert isinstance(ts, dt.datetime)
+
+
+def test_missing_months_keep_the_horizon_of_later_ones(spark):
+    months = [dt.date(2023, m, 1) for m in range(1, 5)]
+    ts = dt.datetime(2023, 1, 5)
+    runs = [("A", p, None if p.month == 2 else 110.0, 1.0, "r", ts) for p in months]
+    archive = spark.createDataFrame(runs, FORECAST_ARCHIVE)
+    actuals = spark.createDataFrame([("A", p, 100.0, None, 3.0) for p in months if p.month != 3],
+                                    "company_code string, period date, volume double, avg_price double, daily_volume double")
+    assert {r.horizon: r.pairs for r in A.error_by_horizon(actuals, archive).collect()} == {1: 1, 4: 1}

@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from tambo.models.stats import adf_ct, kpss_ct
+from tambo.models.stats import adf_c, adf_c_pvalue, adf_ct, kpss_ct
 from tambo.operators import diagnostics as G
 from tambo.plans import diagnostics as P
 from tambo.plans.series import company_series
@@ -177,3 +177,31 @@ def test_components_rebuild_the_series(spark, sf01, model):
         assert len(idx) == 12
         target = 0.0 if model == "additive" else 12.0
         assert sum(idx.values()) == pytest.approx(target, abs=1e-6)
+
+
+def test_unit_root_tests_ignore_the_unit_of_volume():
+    rng = np.random.default_rng(11)
+    walks = [5e6 + 2e5 * np.cumsum(rng.normal(size=150)) for _ in range(200)]
+    found = [[test(walk)["stationary"] for walk in walks] for test in (adf_ct, adf_c)]
+    assert all(np.mean(f) < 0.12 for f in found)
+    for test in (adf_ct, adf_c):
+        for factor in (1e-6, 1e6):
+            a, b = test(walks[0]), test(walks[0] * factor)
+            assert a["statistic"] == pytest.approx(b["statistic"], rel=1e-6) and a["lags"] == b["lags"]
+    with pytest.raises(ValueError):
+        adf_ct(np.arange(60.0))
+
+
+def test_constant_only_p_values_match_known_critical_values():
+    assert adf_c_pvalue(-2.862) == pytest.approx(0.05, abs=0.002)
+    assert adf_c_pvalue(-3.430) == pytest.approx(0.01, abs=0.001)
+
+
+def test_differencing_check(spark):
+    rng = np.random.default_rng(3)
+    noise, walk = 1e6 + 1e4 * rng.normal(size=120), 9e6 + 1e5 * np.cumsum(rng.normal(size=120))
+    rows = G.differencing_check(frame(spark, {"noise": noise, "walk": walk, "line": np.arange(1, 61) * 1e5, "short": noise[:20]}), ["company_code"])
+    got = {(r.company_code, r.differences): r for r in rows.collect()}
+    assert {k: r.stationary for k, r in got.items()} == {
+        ("noise", 0): True, ("noise", 1): True, ("walk", 0): False, ("walk", 1): True, ("line", 0): None, ("line", 1): None}
+    assert got["line", 0].statistic is got["line", 1].nobs is None
