@@ -59,3 +59,50 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, probs: Map
     for c in conds[1:]:
         keep = keep | c
     return ranked.where(keep).groupBy(*keys).agg(*aggs).select(*keys, *outs)
+
+
+def exact_medians(df: DataFrame, key: str, value: str, few: int = 10_000, buckets: int = 1024) -> DataFrame:
+    """Exact median per ``key`` for any number of keys, by narrowing the range that holds it.
+
+    A key with up to ``few`` values is solved from its sorted values. For a
+    larger one its range is cut into ``buckets``, whose counts (combined before
+    the shuffle) tell which bucket holds the middle; only that one is cut again.
+    No task ever holds more than ``few`` values of a key. Nulls don't count; of
+    an even number of values the mean of the two middle ones is taken. ``df`` is
+    read once a round, so pass a stored table.
+    """
+    rows = df.select(key, F.col(value).cast("double").alias("_v")).where("_v is not null and not isnan(_v)")
+    open_ = rows.groupBy(key).agg(
+        F.count("*").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count("*").alias("_inside"),
+        F.lit(0).cast("long").alias("_below"), F.lit(None).cast("double").alias("_next"),
+    )
+    middle, solved = F.floor((F.col("_n") - 1) / 2) - F.col("_below"), []
+    small = (F.col("_inside") <= few) | (F.col("_lo") == F.col("_hi"))
+    while True:
+        open_ = open_.checkpoint()
+        solved.append(open_.where(small))
+        open_ = open_.where(~small)
+        if open_.isEmpty():
+            break
+        inside = rows.join(open_, key).where("_v between _lo and _hi")
+        width = F.col("_hi") / buckets - F.col("_lo") / buckets
+        inside = inside.withColumn("_b", F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)))
+        cut = inside.groupBy(key, "_b").agg(
+            F.count("*").alias("_c"), F.min("_v").alias("_from"), F.max("_v").alias("_to"), *[F.first(c).alias(c) for c in ("_n", "_below", "_next")]
+        )
+        order = Window.partitionBy(key).orderBy("_b")  # at most one row for each bucket
+        cut = cut.withColumns({"_before": F.sum("_c").over(order) - F.col("_c"), "_after": F.coalesce(F.lead("_from").over(order), "_next")})
+        cut = cut.where((middle >= F.col("_before")) & (middle < F.col("_before") + F.col("_c")))
+        open_ = cut.select(
+            key, "_n", F.col("_from").alias("_lo"), F.col("_to").alias("_hi"), F.col("_c").alias("_inside"),
+            (F.col("_below") + F.col("_before")).alias("_below"), F.col("_after").alias("_next"),
+        )
+    found = solved[0]
+    for more in solved[1:]:
+        found = found.unionByName(more)
+    several = found.where("_lo < _hi")
+    values = rows.join(several, key).where("_v between _lo and _hi").groupBy(key).agg(F.sort_array(F.collect_list("_v")).alias("_values"))
+    found = found.join(values, key, "left")
+    at = lambda place: F.when(place >= F.col("_inside"), F.col("_next")).when(F.col("_values").isNull(), F.col("_lo")).otherwise(F.get("_values", place))
+    upper = F.floor(F.col("_n") / 2) - F.col("_below")
+    return found.select(key, ((at(middle) + at(upper)) / 2).alias("median"))

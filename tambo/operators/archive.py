@@ -150,6 +150,24 @@ def error_by_horizon(actuals: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def forecast_bands(actuals: DataFrame, archive: DataFrame) -> DataFrame:
+    """95% band around each company's latest archived forecast, from past errors of the same horizon.
+
+    Of executions at the same time, the one with the last run name counts. The
+    band is null for a horizon without past errors or a null forecast.
+    """
+    placed = with_horizon(archive)
+    errors = forecast_errors(actuals, placed, "horizon").where(F.col("monthly_rel").isNotNull())
+    past = errors.groupBy("horizon").agg(F.count("*").alias("pairs"), F.sqrt(F.avg(F.col("monthly_rel") ** 2)).alias("_s"))
+    latest = placed.groupBy("company_code").agg(F.max(F.struct("run_ts", "run_name")).alias("_r")).select("company_code", "_r.*")
+    now = placed.join(latest, EXECUTION, "left_semi").select("company_code", "run_name", "run_ts", "period", "horizon", "monthly_forecast").distinct()
+    spread = 1.96 * F.col("_s")
+    return now.join(past, "horizon", "left").select(
+        *EXECUTION, "period", "horizon", "monthly_forecast", F.coalesce("pairs", F.lit(0)).alias("pairs"),
+        (F.col("monthly_forecast") * (1 - spread)).alias("lo"), (F.col("monthly_forecast") * (1 + spread)).alias("hi"),
+    )
+
+
 def accuracy(errors: DataFrame) -> DataFrame:
     """MAE, RMSE, MAPE, SMAPE, MASE and R squared per archived execution; null below two pairs."""
     y, f = F.col("volume"), F.col("monthly_forecast")

@@ -257,3 +257,31 @@ def approx_litres_quantiles(deliveries: DataFrame, accuracy: int = 10_000) -> Da
         .groupBy("company_code").agg(F.count("*").alias("n"), q.alias("_q"))
         .select("company_code", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
     )
+
+
+def producer_summaries(deliveries: DataFrame) -> DataFrame:
+    """A mergeable distinct-count sketch of the producers of every company and month (about 1.6% standard error)."""
+    month = F.trunc("collected_on", "month").alias("period")
+    return deliveries.groupBy("company_code", month).agg(F.hll_sketch_agg("producer_id", F.lit(12)).alias("producers"))
+
+
+def producers_reached(summaries: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """Distinct producers in the ``months`` up to each month, from the monthly summaries alone.
+
+    Rows with a null company stand for all companies together. A company's rows
+    run from its first month to the last month of any.
+    """
+    together = summaries.groupBy("period").agg(F.hll_union_agg("producers").alias("producers"))
+    each = summaries.unionByName(together.withColumn("company_code", F.lit(None).cast("string")))
+    last = summaries.select(F.max("period")).scalar()
+    ahead = F.explode(F.array(*[F.struct(F.lit(m).alias("months"), F.sequence(F.lit(0), F.lit(m - 1)).alias("later")) for m in spans])).alias("span")
+    counted = each.select("company_code", "period", "producers", ahead).select("company_code", "producers", "span.months", "period", F.explode("span.later").alias("k"))
+    counted = counted.select("company_code", "months", F.add_months("period", F.col("k")).alias("period"), "producers").where(F.col("period") <= last)
+    found = counted.groupBy("company_code", "period", "months").agg(F.hll_sketch_estimate(F.hll_union_agg("producers")).cast("double").alias("producers"))
+    calendar = each.groupBy("company_code").agg(F.min("period").alias("first"))
+    calendar = calendar.select("company_code", F.explode(F.sequence("first", last, F.expr("interval 1 month"))).alias("period"))
+    calendar = calendar.select("*", F.explode(F.array(*map(F.lit, spans))).alias("months"))
+    same = [calendar[c].eqNullSafe(found[c]) for c in ("company_code", "period", "months")]
+    return calendar.join(found, same, "left").select(
+        calendar["company_code"], calendar["period"], calendar["months"], F.coalesce(found["producers"], F.lit(0.0)).alias("producers")
+    )

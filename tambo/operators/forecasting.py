@@ -14,7 +14,7 @@ one bad series never fails the job.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from tambo.models import boosted_trend as BT
 from tambo.models import holt_winters as HW
+from tambo.models import many_series as MS
 from tambo.models import sarima as SA
 from tambo.operators import features as X
 from tambo.operators import series as S
@@ -124,6 +125,47 @@ def forecast_boosted(models: DataFrame, future: DataFrame, keys: Sequence[str])
     return rows.groupBy(*keys, "target").applyInPandas(run, schema)
 
 
+#: Series fitted as one matrix.
+MANY = 256
+
+
+def forecast_many(series: DataFrame, key: str, value: str, h: int, min_months: int = 24) -> DataFrame:
+    """Forecast very many short monthly series ``(key, period, value)`` with the production model.
+
+    A month without a row between a series' first and last counts as 0. Series
+    of equal months stand next to each other, so a task fits them as matrices
+    of up to 256 series; a series' result doesn't depend on its neighbours.
+    Returns ``(key, period, status, forecast)`` for the ``h`` months after each
+    series; one with fewer than ``min_months`` has status 'too_short' and null
+    forecasts.
+    """
+    months = F.struct(F.months_between("period", F.lit("1970-01-01").cast("date")).cast("int").alias("m"), F.col(value).cast("double").alias("v"))
+    rows = series.where(F.col(value).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_list(months)).alias("known"))
+    rows = rows.select(F.col(key), F.col("known.m").alias("m"), F.col("known.v").alias("v"))
+    rows = rows.withColumns({"first": F.col("m")[0], "n": F.element_at("m", -1) - F.col("m")[0] + 1})
+    parts = max(2 * series.sparkSession.sparkContext.defaultParallelism, 8)
+    rows = rows.repartitionByRange(parts, "first", "n", F.xxhash64(key)).sortWithinPartitions("first", "n", key)
+    schema = T.StructType([series.schema[key], T.StructField("period", T.DateType()), T.StructField("status", T.StringType()), T.StructField("forecast", T.DoubleType())])
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for (first, n), equal in frame.groupby(["first", "n"], sort=False):
+                periods = [dt.date(1970 + m // 12, m % 12 + 1, 1) for m in range(first, first + n + h)]
+                days = np.array([(p - EPOCH).days for p in periods], float)
+                for at in range(0, len(equal), MANY):
+                    some = equal.iloc[at : at + MANY]
+                    out = {key: np.repeat(some[key].to_numpy(), h), "period": periods[n:] * len(some), "status": "too_short", "forecast": None}
+                    if n >= min_months:
+                        y = np.zeros((len(some), n))
+                        for row, (m, v) in enumerate(zip(some["m"], some["v"])):
+                            y[row, np.asarray(m) - first] = v
+                        features = recipe_matrix(days, float(np.median(np.diff(days[:n]))))
+                        out |= {"status": "ok", "forecast": MS.forecast(days[:n], days[n:], y, features).ravel()}
+                    yield pd.DataFrame(out)
+
+    return rows.select(key, "m", "v", "first", "n").mapInPandas(run, schema)
+
+
 def _split_series(series: DataFrame, keys: Sequence[str], cutoff) -> DataFrame:
     split = S.split_by_date(series, cutoff, keys)
     status = S.series_quality(series, keys).select(*keys, "status")

@@ -13,6 +13,8 @@ Spark, which broadcasts a side once it knows that its size allows it.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,6 +161,38 @@ def crosswalk_rejects(cells: DataFrame, areas: DataFrame, status: DataFrame) ->
     return vol.unionByName(price).select("file_path", "company_code", "kind", "label", "cells")
 
 
+def _marked_letters() -> tuple[str, str]:
+    """Lower-case letters of one character that carry a mark, and the letters without it."""
+    pairs = [(chr(c), unicodedata.normalize("NFD", chr(c))[0]) for c in range(0xC0, 0x1F00)]
+    pairs = [(a, b) for a, b in pairs if a != b and a == a.lower()]
+    return "".join(a for a, _ in pairs), "".join(b for _, b in pairs)
+
+
+def plain_spelling(label: Column) -> Column:
+    """Lower case, without accents and other marks, single inner spaces and none outside."""
+    bare = F.regexp_replace(F.translate(F.lower(label), *_marked_letters()), r"\p{M}", "")
+    return F.trim(F.regexp_replace(bare, r"[\s\u00a0]+", " "))
+
+
+def suggest_areas(rejects: DataFrame, areas: DataFrame) -> DataFrame:
+    """The area with the nearest spelling for every rejected label, by edits of single characters.
+
+    The crosswalk has a few dozen areas, so all their spellings travel with
+    each distinct label as one array.
+    """
+    spellings = F.filter(F.array(*[plain_spelling(F.col(c)) for c in ("volume_label", "price_label", "area_name")]), lambda s: s.isNotNull())
+    known = areas.select(F.collect_list(F.struct(spellings.alias("spellings"), "area_code", "area_name"))).scalar()
+    labels = rejects.where(F.col("label").isNotNull()).groupBy("kind", "label").agg(F.count("*").alias("files"), F.sum("cells").alias("cells"))
+    labels = labels.withColumns({"_plain": plain_spelling(F.col("label")), "_known": known})
+
+    def nearest(area: Column) -> Column:
+        distance = F.array_min(F.transform(area["spellings"], lambda s: F.levenshtein(s, F.col("_plain"))))
+        return F.struct(distance.alias("distance"), area["area_code"].alias("area_code"), area["area_name"].alias("area_name"))
+
+    found = labels.withColumn("_best", F.array_min(F.filter(F.transform("_known", nearest), lambda a: a["distance"].isNotNull())))
+    return found.select("kind", "label", "files", "cells", "_best.area_code", "_best.area_name", "_best.distance")
+
+
 def latest_editions(status: DataFrame) -> DataFrame:
     """Status rows of each company's latest ok volume file and the ok price file of the same day."""
     ok = status.where((F.col("status") == "ok") & F.col("company_code").isNotNull())

@@ -157,6 +157,11 @@ def forecast_error_by_horizon(spark: SparkSession, base: str) -> DataFrame:
     return A.error_by_horizon(actuals(spark, base), archive(spark, base))
 
 
+def forecast_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Each company's current forecast with a 95% band as wide as past forecasts missed."""
+    return A.forecast_bands(actuals(spark, base), archive(spark, base))
+
+
 def accuracy_table(spark: SparkSession, base: str) -> DataFrame:
     """MAE, RMSE, MAPE, SMAPE, MASE and R squared per archived execution."""
     return A.accuracy(forecast_errors(spark, base))
@@ -232,6 +237,18 @@ SELECT CAST(horizon AS INTEGER) AS horizon, count(*) AS pairs, avg(abs(monthly_r
 FROM h GROUP BY horizon
 """
 
+FORECAST_BANDS_SQL = f"""
+WITH a AS ({_ACTUALS}),
+p AS (SELECT *, dense_rank() OVER (PARTITION BY company_code, run_name, run_ts ORDER BY period) AS horizon FROM forecast_archive),
+e AS (SELECT horizon, p.monthly_forecast / nullif(a.volume, 0) - 1 AS rel FROM p JOIN a USING (company_code, period)),
+s AS (SELECT horizon, count(rel) AS pairs, sqrt(avg(rel ^ 2)) AS s FROM e GROUP BY horizon),
+l AS (SELECT company_code, max(struct_pack(t := run_ts, n := run_name)) AS r FROM forecast_archive GROUP BY company_code),
+n AS (SELECT DISTINCT p.company_code, run_name, run_ts, period, CAST(horizon AS INTEGER) AS horizon, monthly_forecast
+      FROM p JOIN l ON l.company_code = p.company_code AND l.r.t = run_ts AND l.r.n = run_name)
+SELECT n.*, coalesce(pairs, 0) AS pairs, monthly_forecast * (1 - 1.96 * s) AS lo, monthly_forecast * (1 + 1.96 * s) AS hi
+FROM n LEFT JOIN s USING (horizon)
+"""
+
 ACCURACY_TABLE_SQL = f"""
 WITH r AS (SELECT * FROM ({FORECAST_REPORT_SQL}) WHERE volume IS NOT NULL AND monthly_forecast IS NOT NULL),
 s AS (SELECT *, abs(volume - lag(volume) OVER (PARTITION BY company_code, run_name, run_ts ORDER BY period)) AS step FROM r)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tambo.functions.quantiles import exact_medians
 from tambo.operators import deliveries as D
+from tambo.operators import weekly as WF
 from tambo.session import ensure_checkpoint_dir, new_work_dir
 from tambo.sources import store
 from tambo.sources import weekly as W
@@ -95,6 +99,48 @@ def approx_litres_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return D.approx_litres_quantiles(raw(spark, base))
 
 
+def litres_unit_errors(spark: SparkSession, base: str, factor: float = 10.0) -> DataFrame:
+    """Usable pickups of more than ``factor`` times their producer's median litres."""
+    ensure_checkpoint_dir(spark)
+    path = f"{new_work_dir(spark, 'litres_unit_errors')}/pickups"
+    columns = ["delivery_id", "producer_id", "company_code", "collected_on", "litres"]
+    store.write_table(D.clean_deliveries(raw(spark, base), areas(spark, base), [*columns, "area_code"]).select(*columns), path)
+    pickups = spark.read.parquet(path)
+    usual = exact_medians(pickups, "producer_id", "litres").withColumnRenamed("median", "usual_litres").where("usual_litres > 0")
+    odd = pickups.join(usual, "producer_id").where(F.abs("litres") > factor * F.col("usual_litres"))
+    return odd.select(*columns, "usual_litres", (F.col("litres") / F.col("usual_litres")).alias("ratio"))
+
+
+def producer_reach(spark: SparkSession, base: str, summary_path: str | None = None) -> DataFrame:
+    """Approximate number of producers reached in the last 3 and 12 months, per company and for all together.
+
+    Reads only the monthly summaries, which are first made from the deliveries
+    unless ``summary_path`` names a table that has them.
+    """
+    if summary_path is None:
+        summary_path = f"{new_work_dir(spark, 'producer_reach')}/summaries"
+        renew_producer_summaries(spark, base, summary_path)
+    return D.producers_reached(spark.read.parquet(summary_path), (3, 12))
+
+
+def renew_producer_summaries(spark: SparkSession, base: str, summary_path: str, months: list[dt.date] | None = None) -> None:
+    """Write each month's producer summaries; with ``months`` (first days), only theirs are made anew."""
+    rows = raw(spark, base)
+    if months is not None:
+        rows = rows.where(F.trunc("collected_on", "month").isin(months))
+    writer = D.producer_summaries(rows).repartition("period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("period").parquet(summary_path)
+
+
+def weekly_forecast(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Forecasts of the weeks in the validation files; quarantined lines and company scores are written aside."""
+    out_dir = out_dir or new_work_dir(spark, "weekly_forecast")
+    store.write_table(WF.forecast_weeks(weekly_file_scan(spark, base, out_dir)), f"{out_dir}/forecasts")
+    forecasts = spark.read.parquet(f"{out_dir}/forecasts")
+    store.write_table(WF.company_scores(forecasts), f"{out_dir}/scores")
+    return forecasts
+
+
 def weekly_file_scan(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Typed weekly rows; unparsable lines are written to a quarantine table."""
     lines = read_table(spark, base, "weekly_files")
@@ -119,6 +165,12 @@ WHERE l.producer_id IS NOT NULL AND l.litres IS NOT NULL
 
 DELIVERY_VALIDATION_SQL = _CLEAN
 
+LITRES_UNIT_ERRORS_SQL = f"""
+WITH c AS ({_CLEAN}), m AS (SELECT producer_id, median(litres) AS usual_litres FROM c GROUP BY producer_id)
+SELECT delivery_id, producer_id, company_code, collected_on, litres, usual_litres, litres / usual_litres AS ratio
+FROM c JOIN m USING (producer_id) WHERE usual_litres > 0 AND abs(litres) > 10 * usual_litres
+"""
+
 WEEKLY_ROLLUP_SQL = f"""
 WITH l AS ({_LATEST}),
 g AS (SELECT CAST(date_trunc('week', collected_on) AS DATE) AS week, company_code, sum(litres) AS volume,

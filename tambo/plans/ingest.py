@@ -59,6 +59,11 @@ def crosswalk_rejects(spark: SparkSession, base: str) -> DataFrame:
     return R.crosswalk_rejects(cells(spark, base), areas(spark, base), status(spark, base))
 
 
+def crosswalk_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """The likely area of every report spelling that the crosswalk lacks."""
+    return R.suggest_areas(crosswalk_rejects(spark, base), areas(spark, base))
+
+
 def new_fact_rows(spark: SparkSession, base: str, how: str = "left", stored: DataFrame | None = None) -> DataFrame:
     """Latest-edition fact rows newer than the stored fact table's mark."""
     c, a = cells(spark, base), areas(spark, base)
@@ -219,6 +224,20 @@ GROUP BY file_path, company_code, header
 """
 
 
+def _plain(c: str) -> str:
+    return f"trim(regexp_replace(strip_accents(lower({c})), '\\s+', ' ', 'g'))"
+
+
+CROSSWALK_SUGGESTIONS_SQL = f"""
+WITH r AS (SELECT kind, label, count(*) AS files, CAST(sum(cells) AS BIGINT) AS cells FROM ({CROSSWALK_REJECTS_SQL})
+           WHERE label IS NOT NULL GROUP BY kind, label),
+s AS (SELECT area_code, area_name, unnest([volume_label, price_label, area_name]) AS spelling FROM area_codes),
+d AS (SELECT r.*, area_code, area_name, levenshtein({_plain('spelling')}, {_plain('label')}) AS distance FROM r, s WHERE spelling IS NOT NULL)
+SELECT kind, label, files, cells, area_code, area_name, CAST(distance AS INTEGER) AS distance FROM d
+QUALIFY row_number() OVER (PARTITION BY kind, label ORDER BY distance, area_code) = 1
+"""
+
+
 def _edition_sql(how: str) -> str:
     return f"""
 WITH st AS ({REPORT_FILE_CHECK_SQL}),

@@ -19,6 +19,7 @@ from tambo.operators import series as S
 from tambo.session import new_work_dir
 from tambo.sources import store
 from tambo.sources.tables import ARCHIVE_COLUMNS, FORECAST_ARCHIVE, read_table
+from tambo.plans.deliveries import producer_monthly_series
 from tambo.plans.series import company_series
 
 KEYS = ["company_code"]
@@ -167,6 +168,11 @@ def national_forecast_run(spark: SparkSession, base: str, cutoff: dt.date = DEFA
     return appended
 
 
+def producer_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly litres of every producer for the 13 months after its series ends."""
+    return FC.forecast_many(producer_monthly_series(spark, base), "producer_id", "litres", HORIZON)
+
+
 def backfill_forecast_runs(spark: SparkSession, base: str, cutoffs: list[dt.date] | None = None,
                            run_ts: dict[dt.date, dt.datetime] | None = None, archive_path: str | None = None) -> DataFrame:
     """Recreate the monthly runs of past cutoffs, skipping archived ones.
