@@ -27,8 +27,21 @@ PIECES = regex.compile(
     r"|\p{White_Space}+(?![^\p{White_Space}])|\p{White_Space}+"
 )
 EDGE_SPACE = regex.compile(r"^\p{White_Space}|\p{White_Space}$")
-#: Pieces whose ids a task remembers; beyond it the memory starts anew.
-REMEMBERED = 600_000
+#: Characters of pieces and of words (and 100 for each entry) that a task remembers; beyond it the memory starts anew.
+REMEMBERED = 80 << 20
+
+
+class Memory(dict):
+    """Results by text, forgotten all at once when their texts have grown too large."""
+
+    held = 0
+
+    def __setitem__(self, text: str, value: bytes | None) -> None:
+        if self.held > REMEMBERED:
+            self.clear()
+            self.held = 0
+        self.held += 5 * len(text) + 100
+        super().__setitem__(text, value)
 
 
 def byte_symbols() -> dict[str, int]:
@@ -62,8 +75,8 @@ class Vocabulary:
             self.strings[i] = bytes(symbols[c] for c in token) if all(c in symbols for c in token) else token.encode()
         for token, i in self.special.items():
             self.strings[i] = token.encode()
-        self.pieces: dict[str, bytes] = {}
-        self.known: dict[str, bytes | None] = {}
+        self.pieces = Memory()
+        self.known = Memory()
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
@@ -101,8 +114,6 @@ class Vocabulary:
         return [i for i in ids if i >= 0]
 
     def _piece(self, piece: str) -> bytes:
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
         self.pieces[piece] = out = array("I", self.merge(piece.encode())).tobytes()
         return out
 
@@ -113,8 +124,6 @@ class Vocabulary:
 
     def _word(self, word: str) -> bytes | None:
         """Ids of a space and a word; None if white space at the word's edge could join the next space."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         self.known[word] = out = None if not word or EDGE_SPACE.search(word) else self._packed(" " + word)
         return out
 

@@ -3,15 +3,16 @@
 Pages of one host that stand next to each other in the order of their URL paths
 mostly share a template. Each page is cut into text blocks; the blocks of
 neighbours are aligned by a longest common subsequence, and what both have is
-furniture of the site. Blocks inside an article element are the text that the
-page is about and stay even if a neighbour (a copy, a series) has them too.
+furniture of the site and goes. Blocks inside an article element stay even if a
+neighbour (a copy, a series) has them too. Only a page without a neighbour that
+differs from it is judged by its markup alone.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tambo.llm.tokens import text_batches
 
+#: Pages that one task compares with each other, about.
+SECTION = 500
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 #: Elements whose content is code, not text: nothing in it is markup until the end tag.
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg")}
@@ -110,10 +113,23 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 def main_text(blocks: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
     """Blocks that the neighbour does not share, and all blocks of articles."""
     shared = common_lines([t for t, _ in blocks], [t for t, _ in neighbour]) if neighbour else set()
-    if len(shared) == len(blocks):  # a copy of the same page tells nothing
-        shared = set()
-    article = any(inside for _, inside in blocks)
-    return "\n\n".join(t for i, (t, inside) in enumerate(blocks) if inside or not (article or i in shared))
+    if not neighbour or len(shared) == len(blocks):  # a copy of the same page tells nothing
+        article = any(inside for _, inside in blocks)
+        shared = set(range(len(blocks))) if article else set()
+    return "\n\n".join(t for i, (t, inside) in enumerate(blocks) if inside or i not in shared)
+
+
+def section_bounds(keys: DataFrame) -> list[str]:
+    """Keys that cut the ordered pages into sections of about ``SECTION`` pages, 20,000 at most.
+
+    They come from the keys with the smallest hashes, so they depend on the
+    pages alone and not on how these are spread over files and tasks.
+    """
+    sections = min(keys.count() // SECTION, 20_000)
+    if sections < 2:
+        return []
+    sample = sorted(r.key for r in keys.orderBy(F.xxhash64("key"), "key").limit(10 * sections).collect())
+    return [sample[len(sample) * i // sections] for i in range(1, sections)]
 
 
 def extract_main_text(
@@ -123,9 +139,10 @@ def extract_main_text(
 
     White space within a block is one space and blocks are joined by an empty
     line. A null or empty page gives an empty text. Pages are ordered by host
-    and path over all partitions, so a host with very many pages is spread; a
-    page without a neighbour of its host is judged by its markup alone. Pages
-    without a URL form one host. Repeated rows each give a row.
+    and path and dealt out in sections, so a host with very many pages is spread;
+    the first page of a host in a section is compared with the next one, all
+    others with the one before. Pages without a URL form one host. Repeated rows
+    each give a row.
     """
     url = F.lower(F.coalesce(pages[url_column], F.lit("")))
     rows = pages.select(
@@ -136,7 +153,13 @@ def extract_main_text(
         F.regexp_extract(url, r"^(?:[a-z]+:)?(?://)?[^/?#]*([^?#]*)", 1).alias("path"),
     )
     id_type = rows.schema["id"].dataType.simpleString()
-    order = ["host", "path", "id"]
+    rows = rows.select("host", "html", "id", "url", F.concat_ws("\x01", "host", "path", F.col("id").cast("string")).alias("key"))
+    bounds = section_bounds(rows.select("key"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            section = [bisect_right(bounds, key) for key in batch.column(4).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(section, pa.int32())], [*batch.schema.names, "section"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, waiting = None, None  # host and blocks of the last page; a host's first page waits for the next one
@@ -152,12 +175,12 @@ def extract_main_text(
         id_kind = None
         for batch in text_batches(batches):
             id_kind, out = batch.column(2).type, []
-            for host, source, page_id, address in zip(*(c.to_pylist() for c in batch.columns[:4])):
-                page = (host, text_blocks(source or ""), page_id, address)
+            for host, source, page_id, address, section in zip(*(c.to_pylist() for c in batch.columns)):
+                page = ((section, host), text_blocks(source or ""), page_id, address)
                 if waiting:
-                    out.append(row(waiting, page[1] if host == waiting[0] else None))
+                    out.append(row(waiting, page[1] if page[0] == waiting[0] else None))
                     waiting = None
-                if before and before[0] == host:
+                if before and before[0] == page[0]:
                     out.append(row(page, before[1]))
                 else:
                     waiting = page
@@ -167,5 +190,9 @@ def extract_main_text(
         if waiting:
             yield rows_of([row(waiting, None)])
 
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    if bounds:
+        rows = rows.mapInArrow(deal, f"host string, html string, id {id_type}, url string, key string, section int")
+    else:
+        rows = rows.withColumn("section", F.lit(0))
+    ordered = rows.repartition("section").sortWithinPartitions("section", "key").drop("key")
     return ordered.mapInArrow(extract, f"`{id_column}` {id_type}, `{url_column}` string, text string, n_chars long")

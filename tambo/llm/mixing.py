@@ -77,7 +77,9 @@ def mix_sources(
     draws = F.greatest(F.ceil(F.col("_rate") / LARGEST_MEAN), F.lit(1)).cast("int")
     rates = rates.select("_source", draws.alias("_draws"), poisson_distribution(F.col("_rate") / draws).alias("_below"))
     key = F.coalesce(docs[id_column].cast("string"), F.xxhash64(docs[text_column]).cast("string"))
-    joined = docs.withColumn("_key", key).join(rates, docs[source_column].eqNullSafe(F.col("_source")))
+    kept = [c for c in docs.columns if c != copy_column]
+    packed = docs.select(F.struct(*[docs[c] for c in kept]).alias("_row"), key.alias("_key"), docs[source_column].alias("_from"))
+    joined = packed.join(rates, F.col("_from").eqNullSafe(F.col("_source")))
 
     def draw(j: Column) -> Column:
         uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("_key"), j), 11) * F.lit(2.0**-53)
@@ -85,8 +87,7 @@ def mix_sources(
 
     copies = F.aggregate(F.sequence(F.lit(1), F.col("_draws")), F.lit(0), lambda n, j: n + draw(j))
     counted = joined.withColumn("_copies", copies).where("_copies > 0")
-    kept = [F.col(c) for c in docs.columns if c != copy_column]
-    repeated = counted.select(*kept, "_key", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    repeated = counted.select("_row", "_key", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     place = F.xxhash64(F.lit(seed + 1), F.col("_key"), F.col("_copy"))
     shuffled = repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
-    return shuffled.select(*kept, *([F.col("_copy").alias(copy_column)] if copy_column else []))
+    return shuffled.select(*[F.col("_row")[c].alias(c) for c in kept], *([F.col("_copy").alias(copy_column)] if copy_column else []))

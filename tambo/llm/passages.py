@@ -4,27 +4,31 @@ Documents share seeds: hashes of short word sequences, thinned so that any run
 of ``WINDOW + SEED - 1`` equal words keeps one. Each seed is matched with its
 first occurrence, so a passage in very many documents costs one match for each.
 Matches of two documents that keep their order form chains; a Fenwick tree
-finds the best chain under a cost for gaps. Each chain is aligned outwards word
-by word from its ends, which bridges changed, added and missing words.
+finds the best chain under a cost for gaps. Each match of a chain is aligned word
+by word in both directions, which bridges changed, added and missing words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tambo.llm.store import stored
+from tambo.llm.store import discard, stored
 from tambo.llm.tokens import text_batches
 from tambo.llm.words import Words
 
 SEED, WINDOW = 6, 16
 #: Cost of each word between two matches, on either side; a match gains SEED.
 GAP_COST = 0.1
-SCHEMA = "`{0}` {1}, start int, end int, n_words int, earlier_id {1}"
+#: Words on either side of a seed that are compared; enough to meet the next seed of an equal run.
+AROUND = 24
+#: A seed with more than one in this many of all places is spread over tasks; there are at most as many such seeds.
+FREQUENT = 10_000
+SCHEMA = "`{0}` {1}, start int, end int, n_words int, earlier_id {1}, text_key long"
 
 
 def seeds(words: Words) -> np.ndarray:
@@ -53,6 +57,8 @@ def seeds(words: Words) -> np.ndarray:
 
 def reach(a: bytes, b: bytes) -> int:
     """How many words of ``a`` align with ``b`` from the start, across single changes that two equal words follow."""
+    if a == b and 0 not in a:
+        return len(a)
     i = j = best = 0
     while i < len(a) and j < len(b):
         if a[i] == b[j] and a[i]:
@@ -121,30 +127,40 @@ def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def joined(spans: list[tuple[int, int, object]]) -> Iterator[tuple[int, int, object]]:
+    """Join spans that overlap or stand two words apart; each keeps the source of its longest part."""
+    now = None
+    for a, b, source in sorted(spans, key=lambda s: s[:2]):
+        if now and a <= now[1] + 2:
+            now = (now[0], max(b, now[1]), source if b - a > now[3] else now[2], max(b - a, now[3]))
+            continue
+        if now:
+            yield now[:3]
+        now = (a, b, source, b - a)
+    if now:
+        yield now[:3]
+
+
 def covered(rows: list[tuple], least: int) -> Iterator[tuple[int, int, object]]:
-    """Passages of one document from its matches (earlier document, place, earlier place, contexts)."""
+    """Passages of one text from its matches (earlier document, place, earlier place, contexts).
+
+    Every match of a chain is aligned on both sides, so the words between two
+    matches belong to a passage only if they align too.
+    """
     spans, start = [], 0
     for end in range(1, len(rows) + 1):
         if end < len(rows) and rows[end][0] == rows[start][0]:
             continue
         group = rows[start:end]
         for chain in chains([(r[1], r[2]) for r in group]):
-            first, last = group[chain[0]], group[chain[-1]]
-            left = reach(first[3][:WINDOW][::-1], first[4][:WINDOW][::-1])
-            right = reach(last[3][WINDOW + SEED :], last[4][WINDOW + SEED :])
-            spans.append((first[1] - left, last[1] + SEED + right, group[0][0]))
+            aligned = []
+            for source, place, _, own, other in (group[i] for i in chain):
+                left = reach(own[:AROUND][::-1], other[:AROUND][::-1])
+                right = reach(own[AROUND + SEED :], other[AROUND + SEED :])
+                aligned.append((place - left, place + SEED + right, source))
+            spans += joined(aligned)
         start = end
-    spans.sort(key=lambda s: s[:2])
-    now = None
-    for a, b, source in spans:
-        if now and a <= now[1] + 2:
-            now = (now[0], max(b, now[1]), source if b - a > now[3] else now[2], max(b - a, now[3]))
-            continue
-        if now and now[1] - now[0] >= least:
-            yield now[:3]
-        now = (a, b, source, b - a)
-    if now and now[1] - now[0] >= least:
-        yield now[:3]
+    return (span for span in joined(spans) if span[1] - span[0] >= least)
 
 
 def repeated_passages(
@@ -154,66 +170,107 @@ def repeated_passages(
 
     Earlier means a smaller id, so the first document keeps its passage. Returns
     the id, ``start`` and ``end`` (numbers of the first word and of the word
-    after the last, from 0), ``n_words`` and ``earlier_id`` (a document with the
-    longest part of it). Null texts, texts without words and rows without an id
-    have none. Of repeated rows with one id, each counts as the same document.
+    after the last, from 0), ``n_words``, ``earlier_id`` (a document with the
+    longest part of it) and ``text_key`` (a hash of id and text). Null texts,
+    texts without words and rows without an id have none. Rows that share an id
+    are never compared with each other; each has its own passages by its key.
     """
     texts = docs.select(docs[id_column].alias("doc"), docs[text_column].cast("string").alias("text"))
-    texts = texts.where("doc is not null")
+    texts = texts.where("doc is not null").withColumn("key", F.xxhash64("doc", "text"))
     id_type = texts.schema["doc"].dataType.simpleString()
-    around = np.arange(-WINDOW, SEED + WINDOW)
+    around = np.arange(-AROUND, SEED + AROUND)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Seeds that occur more than once in a batch, and the number of all seeds under null."""
         for batch in text_batches(batches):
             words = Words(batch.column(1))
             at = seeds(words)
-            document = np.searchsorted(words.first, at, side="right") - 1
-            begin, end = words.first[document], words.first[document + 1]
-            places = at[:, None] + around
-            inside = (places >= begin[:, None]) & (places < end[:, None])
-            short = np.append((words.hash % np.uint64(255) + np.uint64(1)).astype(np.uint8), 0)
-            context = np.where(inside, short[np.clip(places, 0, len(short) - 1)], 0).astype(np.uint8)
-            context = pa.FixedSizeBinaryArray.from_buffers(
-                pa.binary(len(around)), len(at), [None, pa.py_buffer(context.tobytes())]
-            ).cast(pa.binary())
-            hashes = words.shingles(SEED)[at].view(np.int64)
-            columns = [pa.array(hashes), batch.column(0).take(pa.array(document)), pa.array((at - begin).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([*columns, context], ["seed", "doc", "place", "context"])
-
-    found = texts.mapInArrow(find, f"seed long, doc {id_type}, place int, context binary")
-    first = "first(struct(doc, place, context)) over (partition by seed order by doc, place) as earlier"
-    matches = found.selectExpr("*", first).where("doc != earlier.doc")
-    matches = stored(matches.selectExpr("doc", "earlier.doc e", "place", "earlier.place p", "context", "earlier.context c"), "matches")
+            found, n = np.unique(words.shingles(SEED)[at].view(np.int64), return_counts=True)
+            found, n = found[n > 1], n[n > 1]
+            values = pa.array(np.append(found, 0), mask=np.append(np.zeros(len(found), bool), True))
+            yield pa.RecordBatch.from_arrays([values, pa.array(np.append(n, len(at)))], ["seed", "n"])
+
+    def find(only: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Places of all seeds, or of ``only`` these, with the words around them."""
+
+        def places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_batches(batches):
+                words = Words(batch.column(1))
+                at = seeds(words)
+                hashes = words.shingles(SEED)[at].view(np.int64)
+                if only is not None:
+                    wanted = np.isin(hashes, only)
+                    at, hashes = at[wanted], hashes[wanted]
+                document = np.searchsorted(words.first, at, side="right") - 1
+                begin, end = words.first[document], words.first[document + 1]
+                places = at[:, None] + around
+                inside = (places >= begin[:, None]) & (places < end[:, None])
+                short = np.append((words.hash % np.uint64(255) + np.uint64(1)).astype(np.uint8), 0)
+                context = np.where(inside, short[np.clip(places, 0, len(short) - 1)], 0).astype(np.uint8)
+                context = pa.FixedSizeBinaryArray.from_buffers(
+                    pa.binary(len(around)), len(at), [None, pa.py_buffer(context.tobytes())]
+                ).cast(pa.binary())
+                row = pa.array(document)
+                columns = [pa.array(hashes), batch.column(0).take(row), batch.column(2).take(row), pa.array((at - begin).astype(np.int32)), context]
+                yield pa.RecordBatch.from_arrays(columns, ["seed", "doc", "key", "place", "context"])
+
+        return places_of
+
+    shape = f"seed long, doc {id_type}, key long, place int, context binary"
+    counts = texts.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "repeated-seeds")
+    total = counts.where("seed is null").agg(F.sum("n")).first()[0] or 0
+    frequent = [r.seed for r in counts.where((F.col("n") > total / FREQUENT) & F.col("seed").isNotNull()).select("seed").collect()]
+    discard(counts)
+
+    found = texts.mapInArrow(find(None), shape)
+    spread, earlier = F.lit(0), F.first(F.struct("doc", "place", "context"))
+    if frequent:  # their first places are found by a minimum that every task prepares, and their rows are spread
+        firsts = texts.mapInArrow(find(np.array(frequent)), shape).groupBy("seed").agg(F.min(F.struct("doc", "place", "context")).alias("known"))
+        found = found.join(stored(firsts, "first-places"), "seed", "left")
+        spread = F.when(F.col("known").isNotNull(), F.xxhash64("key", "place")).otherwise(0)
+    one_seed = Window.partitionBy("seed", "spread").orderBy("doc", "place")
+    matches = found.withColumn("spread", spread).withColumn("earlier", earlier.over(one_seed))
+    if frequent:
+        matches = matches.withColumn("earlier", F.coalesce("known", "earlier"))
+    matches = matches.where("doc != earlier.doc")
+    matches = stored(matches.selectExpr("key", "doc", "earlier.doc e", "place", "earlier.place p", "context", "earlier.context c"), "matches")
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
-            columns = [c.to_pylist() for c in table.columns]
-            rows, start, out = list(zip(*columns[1:])), 0, []
+            keys, ids, *columns = [c.to_pylist() for c in table.columns]
+            rows, start, out = list(zip(*columns)), 0, []
             for end in range(1, len(rows) + 1):
-                if end == len(rows) or columns[0][end] != columns[0][start]:
-                    out += [(columns[0][start], a, b, b - a, e) for a, b, e in covered(rows[start:end], least_words)]
+                if end == len(rows) or keys[end] != keys[start]:
+                    out += [(ids[start], a, b, b - a, e, keys[start]) for a, b, e in covered(rows[start:end], least_words)]
                     start = end
-            kinds = [table.schema.field(0).type, pa.int32(), pa.int32(), pa.int32(), table.schema.field(0).type]
-            values = zip(*out) if out else [()] * 5
+            id_kind = table.schema.field(1).type
+            kinds = [id_kind, pa.int32(), pa.int32(), pa.int32(), id_kind, pa.int64()]
+            values = zip(*out) if out else [()] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(v, k) for v, k in zip(values, kinds)], [id_column, "start", "end", "n_words", "earlier_id"]
+                [pa.array(v, k) for v, k in zip(values, kinds)], [id_column, "start", "end", "n_words", "earlier_id", "text_key"]
             )
 
-    ordered = matches.repartition("doc").sortWithinPartitions("doc", "e", "place", "p")
+    ordered = matches.repartition("key").sortWithinPartitions("key", "e", "place", "p")
     return ordered.mapInArrow(chain, SCHEMA.format(id_column, id_type))
 
 
 def without_passages(
     docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The same rows with the ``passages`` cut from their texts; the white space before a passage goes with it."""
-    cuts = passages.groupBy(F.col(id_column).alias("_doc")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
-    joined = docs.join(cuts, docs[id_column] == F.col("_doc"), "left")
-    schema = docs.schema
+    """The same rows with the ``passages`` cut from their texts; the white space before a passage goes with it.
+
+    Null and empty texts, rows without an id and texts without passages stay as
+    they are. Of rows with one id, each loses the passages of its own text.
+    """
+    spans = F.array_distinct(F.sort_array(F.collect_list(F.struct("start", "end"))))
+    cuts = passages.groupBy("text_key").agg(spans.alias("cuts"))
+    joined = docs.join(cuts, F.xxhash64(docs[id_column], docs[text_column].cast("string")) == cuts["text_key"], "left")
+    schema, place = docs.schema, docs.columns.index(text_column)
+    numbered = [str(i) for i in range(len(schema) + 1)]  # the input may have any names
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.schema.get_field_index(text_column)
             texts = batch.column(place).to_pylist()
             for row, spans in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
                 if not spans or texts[row] is None:
@@ -229,4 +286,4 @@ def without_passages(
             columns[place] = pa.array(texts, batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return joined.select(*[docs[c] for c in docs.columns], "_cuts").mapInArrow(cut, schema)
+    return joined.select(*[docs[c] for c in docs.columns], cuts["cuts"]).toDF(*numbered).mapInArrow(cut, schema)

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 
 #: Bytes of new words that go into one call of the tokenizer.
 BATCH_BYTES = 1 << 18
-#: Words whose lengths a task remembers; beyond it the memory starts anew.
-REMEMBERED = 600_000
+#: Bytes of words (and 100 for each entry) that a task remembers; beyond it the memory starts anew.
+REMEMBERED = 80 << 20
 
 
 class WordLengths(dict):
@@ -33,6 +33,7 @@ class WordLengths(dict):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.held = 0
 
     def learn(self, words: list[bytes]) -> None:
         batch: list[bytes] = []
@@ -49,14 +50,16 @@ class WordLengths(dict):
     def _encode(self, words: list[bytes]) -> None:
         coded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         self.update(zip(words, map(len, coded)))
+        self.held += sum(map(len, words)) + 100 * len(words)
 
     def total(self, text: bytes) -> int:
         words = text.split()
         try:
             return sum(map(self.__getitem__, words))
         except KeyError:
-            if len(self) > REMEMBERED:
+            if self.held > REMEMBERED:
                 self.clear()
+                self.held = 0
             self.learn([w for w in set(words) if w not in self])
             return sum(map(self.__getitem__, words))
 

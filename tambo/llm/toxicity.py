@@ -123,9 +123,12 @@ def training_documents(
     chosen = [known.where(F.col("toxic") == c).orderBy("place").limit(rows) for c in (0, 1)]
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text")).where("text != ''")
     found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id")
-    sizes = found.select("id", "toxic", "place", F.octet_length("text").alias("size")).toPandas()
-    sizes = sizes.sort_values(["place", "id"])
-    fits = sizes[sizes["size"].cumsum() <= size]
+    sizes = found.select("id", "toxic", "place", F.octet_length("text").alias("size")).orderBy("place", "id").limit(2 * rows).toPandas()
+    fit, total = [], 0
+    for n in sizes["size"]:  # a text too large for what is left is passed over
+        fit.append(total + n <= size)
+        total += n * fit[-1]
+    fits = sizes[np.array(fit, bool)]
     if not len(fits):
         return pa.array([], pa.string()), np.zeros(0, bool)
     ids = docs.sparkSession.createDataFrame(fits[["id", "toxic"]].drop_duplicates("id"))

@@ -70,3 +70,11 @@ def test_search_equals_all_products(spark):
         best = np.lexsort((ids, -score))
         want |= {(q, k + 1, int(i), int(score[i])) for k, i in enumerate(best[best != q][:20])}
     assert got == want
+
+
+def test_one_very_long_text_does_not_leave_the_model_untrained(corpus):
+    docs, labels = corpus
+    known = labels.where("crc32(cast(doc_id as string)) % 3 != 1 and toxic = 0").orderBy(F.xxhash64("doc_id")).first().doc_id
+    long = docs.withColumn("text", F.when(F.col("doc_id") == known, F.repeat(F.lit("word "), 300_000)).otherwise(F.col("text")))
+    scores = score_toxicity(long, labels, training_bytes=1_000_000).join(labels, "doc_id").where("held_out")
+    assert scores.where("toxic = 1 and predicted = 1").count() > 0.7 * scores.where("toxic = 1").count() > 0

@@ -193,3 +193,91 @@ def test_a_passage_in_very_many_documents_is_found_in_each(spark):
     found = {r.doc_id: r for r in repeated_passages(docs).collect()}
     assert sorted(found) == list(range(1, 240))  # all but the first
     assert all(r.start <= 32 and r.end >= 88 and r.earlier_id < r.doc_id for r in found.values())
+
+
+def test_page_texts_do_not_depend_on_partitions(spark):
+    # Made-up pages of one host: the imprint carries no mark of being furniture, so only the comparison removes it.
+    page = "<body><div>Site of {0} pages</div><article><p>Text {1}</p></article><div>Own note {1}</div><div>Imprint of the site</div>"
+    rows = [(i, f"http://a.org/{i % 7}/{i}", page.format(1300, i)) for i in range(1300)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = [sorted(extract_main_text(pages.repartition(n)).collect()) for n in (1, 40)]
+    assert found[0] == found[1] and len(found[0]) == 1300
+    assert all(r.text == f"Text {r.page_id}\n\nOwn note {r.page_id}" for r in found[0])
+    alone = extract_main_text(pages.where("page_id = 5")).collect()
+    assert alone[0].text == "Text 5"
+    clash = pages.selectExpr("*", "1 AS host", "2 AS section", "3 AS key", "4 AS text")
+    assert extract_main_text(clash).count() == 1300 and extract_main_text(pages.where("false")).count() == 0
+
+
+def test_alternating_texts_keep_their_own_words(spark):
+    texts, own = [], []
+    for i, (shared, lone) in enumerate([(14, 10), (10, 14)] * 10):
+        common = [prose(shared, 700 + 10 * i + k) for k in range(8)]
+        for copy in range(2):
+            mine = [prose(lone, 90_000 + 100 * i + 10 * copy + k) for k in range(8)]
+            texts.append(" ".join(f"{a} {b}" for a, b in zip(common, mine)))
+            own.append(mine)
+    docs = table(spark, texts)
+    cut = {r.doc_id: r.text for r in without_passages(docs, repeated_passages(docs)).collect()}
+    assert all(part in cut[i] for i, parts in enumerate(own) for part in parts)
+
+
+def test_passages_cover_long_common_runs_and_nothing_else(spark):
+    rng, texts = random.Random(31), []
+    blocks = [prose(rng.choice([12, 30, 50, 90]), 300 + i) for i in range(14)]
+    for i in range(60):
+        texts.append(" ".join(x for k in range(4) for x in (prose(rng.randint(5, 60), 5000 + 10 * i + k), rng.choice(blocks))))
+    docs = table(spark, texts)
+    spans = {}
+    for r in repeated_passages(docs).collect():
+        spans.setdefault(r.doc_id, set()).update(range(r.start, r.end))
+    seen = set()  # eight words in a row of the texts before
+    for i, text in enumerate(texts):
+        words = text.split()
+        runs = [tuple(words[k : k + 8]) in seen for k in range(len(words) - 7)]
+        common = [any(runs[max(0, k - 7) : k + 1]) for k in range(len(words))]
+        cut = [k in spans.get(i, ()) for k in range(len(words))]
+        start = 0
+        for k in range(1, len(words) + 1):
+            if k == len(words) or common[k] != common[start]:
+                if common[start] and k - start >= 50:
+                    assert all(cut[start:k])
+                if not common[start] and k - start > 2:
+                    assert not any(cut[start + 1 : k - 1])
+                start = k
+        seen |= {tuple(words[k : k + 8]) for k in range(len(words) - 7)}
+
+
+def test_rows_with_one_id_lose_their_own_passages(spark):
+    passage = prose(80, 5)
+    texts = [(1, passage), (2, f"{prose(400, 6)} {passage}"), (2, "short"), (2, f"{passage} end"), (None, passage), (3, None)]
+    docs = spark.createDataFrame([(*t, 1, 2) for t in texts], "doc_id long, text string, cuts int, key int")
+    cut = without_passages(docs, repeated_passages(docs))
+    assert cut.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in cut.collect()) == sorted(
+        [(1, passage), (2, prose(400, 6)), (2, "short"), (2, " end"), (0, passage), (3, "")])
+    assert repeated_passages(docs.where("false")).count() == 0
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    rows = [(i, "text", "a", f"s{i}", f"k{i}", i, -i) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _source string, _key string, _row int, _copies int")
+    mixed = mix_sources(docs, copy_column=None)
+    assert mixed.columns == docs.columns
+    assert all((r["_source"], r["_key"], r["_row"], r["_copies"]) == (f"s{r.doc_id}", f"k{r.doc_id}", r.doc_id, -r.doc_id) for r in mixed.collect())
+
+
+def test_memories_are_bounded_by_the_size_of_their_texts(monkeypatch):
+    from tambo.llm import bpe, tokens
+
+    monkeypatch.setattr(bpe, "REMEMBERED", 10_000)
+    memory = bpe.Memory()
+    for i in range(50):
+        memory[f"{i}" * 500] = b""
+    assert len(memory) < 10
+    monkeypatch.setattr(tokens, "REMEMBERED", 10_000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        lengths = tokens.WordLengths(file.read())
+    for i in range(50):
+        lengths.total(f"{i}".encode() * 1000)
+    assert len(lengths) < 20
