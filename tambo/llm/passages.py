@@ -25,7 +25,7 @@ SEED, WINDOW = 6, 16
 #: Cost of each word between two matches, on either side; a match gains SEED.
 GAP_COST = 0.1
 #: Words on either side of a seed that are compared; enough to meet the next seed of an equal run.
-AROUND = 24
+AROUND = 20
 #: A seed with more than one in this many of all places is spread over tasks; there are at most as many such seeds.
 FREQUENT = 10_000
 SCHEMA = "`{0}` {1}, start int, end int, n_words int, earlier_id {1}, text_key long"
@@ -176,7 +176,7 @@ def repeated_passages(
     are never compared with each other; each has its own passages by its key.
     """
     texts = docs.select(docs[id_column].alias("doc"), docs[text_column].cast("string").alias("text"))
-    texts = texts.where("doc is not null").withColumn("key", F.xxhash64("doc", "text"))
+    texts = texts.where("doc is not null").withColumn("version", F.hash("text"))
     id_type = texts.schema["doc"].dataType.simpleString()
     around = np.arange(-AROUND, SEED + AROUND)
 
@@ -212,11 +212,11 @@ def repeated_passages(
                 ).cast(pa.binary())
                 row = pa.array(document)
                 columns = [pa.array(hashes), batch.column(0).take(row), batch.column(2).take(row), pa.array((at - begin).astype(np.int32)), context]
-                yield pa.RecordBatch.from_arrays(columns, ["seed", "doc", "key", "place", "context"])
+                yield pa.RecordBatch.from_arrays(columns, ["seed", "doc", "version", "place", "context"])
 
         return places_of
 
-    shape = f"seed long, doc {id_type}, key long, place int, context binary"
+    shape = f"seed long, doc {id_type}, version int, place int, context binary"
     counts = texts.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
     counts = stored(counts, "repeated-seeds")
     total = counts.where("seed is null").agg(F.sum("n")).first()[0] or 0
@@ -228,13 +228,13 @@ def repeated_passages(
     if frequent:  # their first places are found by a minimum that every task prepares, and their rows are spread
         firsts = texts.mapInArrow(find(np.array(frequent)), shape).groupBy("seed").agg(F.min(F.struct("doc", "place", "context")).alias("known"))
         found = found.join(stored(firsts, "first-places"), "seed", "left")
-        spread = F.when(F.col("known").isNotNull(), F.xxhash64("key", "place")).otherwise(0)
+        spread = F.when(F.col("known").isNotNull(), F.xxhash64("doc", "version", "place")).otherwise(0)
     one_seed = Window.partitionBy("seed", "spread").orderBy("doc", "place")
     matches = found.withColumn("spread", spread).withColumn("earlier", earlier.over(one_seed))
     if frequent:
         matches = matches.withColumn("earlier", F.coalesce("known", "earlier"))
     matches = matches.where("doc != earlier.doc")
-    matches = stored(matches.selectExpr("key", "doc", "earlier.doc e", "place", "earlier.place p", "context", "earlier.context c"), "matches")
+    matches = stored(matches.selectExpr("xxhash64(doc, version) AS key", "doc", "earlier.doc e", "place", "earlier.place p", "context", "earlier.context c"), "matches")
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
@@ -265,7 +265,7 @@ def without_passages(
     """
     spans = F.array_distinct(F.sort_array(F.collect_list(F.struct("start", "end"))))
     cuts = passages.groupBy("text_key").agg(spans.alias("cuts"))
-    joined = docs.join(cuts, F.xxhash64(docs[id_column], docs[text_column].cast("string")) == cuts["text_key"], "left")
+    joined = docs.join(cuts, F.xxhash64(docs[id_column], F.hash(docs[text_column].cast("string"))) == cuts["text_key"], "left")
     schema, place = docs.schema, docs.columns.index(text_column)
     numbered = [str(i) for i in range(len(schema) + 1)]  # the input may have any names
 
