@@ -27,8 +27,8 @@ PIECES = regex.compile(
     r"|\p{White_Space}+(?![^\p{White_Space}])|\p{White_Space}+"
 )
 EDGE_SPACE = regex.compile(r"^\p{White_Space}|\p{White_Space}$")
-#: Characters of pieces and of words (and 100 for each entry) that a task remembers; beyond it the memory starts anew.
-REMEMBERED = 80 << 20
+#: Bytes, about, that a task's memory of pieces and that of words may take; beyond it the memory starts anew.
+REMEMBERED = 64 << 20
 
 
 class Memory(dict):
@@ -40,7 +40,7 @@ class Memory(dict):
         if self.held > REMEMBERED:
             self.clear()
             self.held = 0
-        self.held += 5 * len(text) + 100
+        self.held += 5 * len(text) + 220  # the text, its ids and the entry itself
         super().__setitem__(text, value)
 
 
