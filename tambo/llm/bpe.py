@@ -28,7 +28,7 @@ PIECES = regex.compile(
 )
 EDGE_SPACE = regex.compile(r"^\p{White_Space}|\p{White_Space}$")
 #: Bytes, about, that a task's memory of pieces and that of words may take; beyond it the memory starts anew.
-REMEMBERED = 64 << 20
+REMEMBERED = 150 << 20
 
 
 class Memory(dict):
@@ -122,9 +122,13 @@ class Vocabulary:
         pieces = self.pieces
         return b"".join(pieces[p] if p in pieces else self._piece(p) for p in PIECES.findall(text))
 
+    def _once(self, text: str) -> bytes:
+        """Ids of a text that is remembered as a whole, so its pieces are not."""
+        return b"".join(array("I", self.merge(p.encode())).tobytes() for p in PIECES.findall(text))
+
     def _word(self, word: str) -> bytes | None:
         """Ids of a space and a word; None if white space at the word's edge could join the next space."""
-        self.known[word] = out = None if not word or EDGE_SPACE.search(word) else self._packed(" " + word)
+        self.known[word] = out = None if not word or EDGE_SPACE.search(word) else self._once(" " + word)
         return out
 
     def _plain(self, text: str) -> bytes:
