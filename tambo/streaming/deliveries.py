@@ -86,8 +86,9 @@ def read_clean(spark: SparkSession, clean_dir: str) -> DataFrame:
 def _with_deadline(stream: DataFrame) -> DataFrame:
     week = week_monday("collected_on")
     deadline = F.date_add(week, WEEK_DEADLINE_DAYS).cast("timestamp_ntz")
+    possible = F.col("collected_on") <= F.col("recorded_at").cast("date")  # a mistyped future date would close all open weeks
     return stream.withColumn("week", week).withColumn("_deadline", deadline).withColumn(
-        "_on_time", F.col("recorded_at") < F.col("_deadline")
+        "_on_time", (F.col("recorded_at") < F.col("_deadline")) & possible
     )
 
 
@@ -106,7 +107,7 @@ def weekly_totals_stream(stream: DataFrame) -> DataFrame:
 
 
 def late_records_stream(stream: DataFrame) -> DataFrame:
-    """Records that arrived after their week's deadline."""
+    """Records that arrived after their week's deadline, or before the day on which they say they were collected."""
     return _with_deadline(stream).where(~F.col("_on_time")).select(*DELIVERY_COLUMNS, "week")
 
 

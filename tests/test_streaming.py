@@ -99,3 +99,16 @@ def test_report_stream_appends_to_the_fact_table_and_sees_other_loads(spark, sf0
     # a replay of the first batch appends nothing
     SR._process_batch(spark, table_path(sf01, "area_codes"), facts, out, bad)(cells.where(F.col("file_path") == editions[0]), 0)
     assert spark.read.parquet(facts).count() == n + 1
+
+
+def test_a_future_date_goes_to_the_side_table(spark):
+    import datetime as dt
+
+    from tambo.sources.tables import DELIVERIES
+    from tambo.streaming import deliveries as SD
+
+    rows = [(i, "A", 1, 5, day, dt.datetime(2023, 1, 3, 9), 10.0, None, None, "ruta", None)
+            for i, day in enumerate([dt.date(2023, 1, 2), dt.date(2023, 1, 3), dt.date(2032, 1, 2)])]
+    records = spark.createDataFrame(rows, DELIVERIES)
+    assert [r.delivery_id for r in SD.late_records_stream(records).collect()] == [2]
+    assert [(r.week, r.deliveries) for r in SD.weekly_totals_stream(records).collect()] == [(dt.date(2023, 1, 2), 2)]
