@@ -35,6 +35,11 @@ def file_name(path: str | Column = "file_path") -> Column:
     return F.regexp_extract(F.col(path) if isinstance(path, str) else path, r"([^/]*)$", 1)
 
 
+def file_company() -> Column:
+    """The company that sent a file: the name of the folder it lies in."""
+    return F.nullif(F.regexp_extract("file_path", r"([^/]*)/[^/]*$", 1), F.lit(""))
+
+
 def file_kind() -> Column:
     """'volume' for volume workbooks, else 'price', from the file name."""
     return F.when(F.startswith(file_name(), F.lit("volumen")), "volume").otherwise("price")

@@ -7,12 +7,16 @@ folder; pass ``facts_path`` to load into a real table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tambo.operators import reports as R
 from tambo.session import new_work_dir
 from tambo.sources import store
-from tambo.sources.tables import MONTHLY_FACTS, read_table
+from tambo.sources.tables import MONTHLY_FACTS, REPORT_CELLS, read_table
+from tambo.sources.workbooks import decode_files
 
 
 def cells(spark: SparkSession, base: str) -> DataFrame:
@@ -128,6 +132,40 @@ def ingest_reports_inner(spark: SparkSession, base: str, facts_path: str | None
     return load_reports(spark, base, path, out_dir, "inner")
 
 
+def company_onboarding(spark: SparkSession, base: str, facts_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Load the whole history of companies that have sent workbooks but have no stored facts yet.
+
+    The monthly load only takes months after the newest stored one, so it would
+    drop a new company's past. Here each new company's latest valid edition is
+    loaded whole. All its rows appear in the fact table at once, and from then
+    on the company counts as known, so a second run returns and stores nothing.
+    Companies without a valid volume workbook stay new.
+
+    Writes to ``out_dir``: the new companies, their decoded cells, the status of
+    their files, the quarantine of bad ones and the unmatched area spellings.
+    """
+    out_dir = out_dir or new_work_dir(spark, "company_onboarding")
+    if not facts_path:
+        facts_path = f"{out_dir}/monthly_facts"
+        store.write_table(facts(spark, base), facts_path)
+    books = read_table(spark, base, "report_workbooks").withColumn("company_code", R.file_company())
+    known = store.read_stored(spark, facts_path, MONTHLY_FACTS).select("company_code").distinct()
+    # Only paths are read here. The stored list has a known size, so Spark need not shuffle the files themselves.
+    store.write_table(books.select("company_code").distinct().join(known, "company_code", "left_anti"), f"{out_dir}/new_companies")
+    new = spark.read.schema("company_code string").parquet(f"{out_dir}/new_companies")
+    store.write_table(decode_files(books.join(new, "company_code", "left_semi")), f"{out_dir}/cells")
+    c, a = spark.read.schema(REPORT_CELLS).parquet(f"{out_dir}/cells"), areas(spark, base)
+    store.write_table(R.file_status(c), f"{out_dir}/file_status")
+    checked = spark.read.parquet(f"{out_dir}/file_status")
+    store.write_table(checked.where("status <> 'ok'"), f"{out_dir}/quarantine")
+    store.write_table(R.crosswalk_rejects(c, a, checked), f"{out_dir}/crosswalk_rejects")
+    store.write_table(R.edition_facts(c, a, checked).where(F.col("period").isNotNull()), f"{out_dir}/appended")
+    rows = spark.read.schema(MONTHLY_FACTS).parquet(f"{out_dir}/appended")
+    if not rows.isEmpty():
+        store.append_rows(rows, facts_path, run=f"company-onboarding-{uuid.uuid4().hex}")
+    return rows.select(*R.FACT_ORDER)
+
+
 def compact_facts(spark: SparkSession, facts_path: str) -> DataFrame:
     """Fold the small pieces that loads and streams have appended to the fact table into one rewrite of it.
 
@@ -263,6 +301,11 @@ INGEST_REPORTS_INNER_SQL = f"""
 SELECT * FROM ({_edition_sql('INNER')}) WHERE {_MARK} IS NULL OR period > {_MARK}
 """
 
+# Here report_cells stands for the decoded cells of report_workbooks.
+COMPANY_ONBOARDING_SQL = f"""
+SELECT * FROM ({_edition_sql('LEFT')}) WHERE period IS NOT NULL AND company_code NOT IN (SELECT company_code FROM monthly_facts)
+"""
+
 LOAD_CONTROL_TOTALS_SQL = f"""
 SELECT period, count(*) AS rows, coalesce(sum(volume), 0) AS volume, coalesce(sum(price), 0) AS price
 FROM ({INGEST_REPORTS_SQL}) GROUP BY period

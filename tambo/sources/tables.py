@@ -75,11 +75,18 @@ WEEKLY_FILES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+REPORT_WORKBOOKS = T.StructType([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "area_codes": AREA_CODES,
     "event_weeks": EVENT_WEEKS,
     "deliveries": DELIVERIES,
     "report_cells": REPORT_CELLS,
+    "report_workbooks": REPORT_WORKBOOKS,
     "monthly_facts": MONTHLY_FACTS,
     "forecast_archive": FORECAST_ARCHIVE,
     "weekly_files": WEEKLY_FILES,

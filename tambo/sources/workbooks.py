@@ -1,14 +1,17 @@
 """Parallel decoding of report workbooks (.xlsx) into cells.
 
-Files are read with Spark's ``binaryFile`` source, one row per file, and each
-file is decoded inside ``mapInPandas`` with the standard library (an .xlsx is
-a zip of XML parts). Decoding is per file, so a task holds one workbook at a
+Files come from a folder (Spark's ``binaryFile`` source) or from a table with one
+row per file, and each file is decoded inside ``mapInPandas`` with the standard
+library (an .xlsx is a zip of XML parts). Decoding is per file, so a task holds one workbook at a
 time; many files decode in parallel. Output matches the stored cell table:
 ``(file_path, company_code, sheet, row_idx, col_idx, header, value)`` with
 0-based positions, text values as written, and the header of data rows taken
-from the header row of the same column. A file that is not a workbook (for
-example a saved web page) becomes one row with null sheet, row and column and
-the file's text as value, so it can be quarantined instead of failing a load.
+from the header row of the same column. Workbooks may leave empty cells out of the
+file; in data rows they come back as cells without a value, since a month with a
+blank cell is treated differently from a complete one. A file that is not a whole
+workbook (a saved web page, a file cut short) becomes one row with null sheet, row
+and column and the file's text as value, so it can be quarantined instead of
+failing a load.
 """
 
 from __future__ import annotations
@@ -17,11 +20,13 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tambo.sources.tables import REPORT_CELLS
 
@@ -112,41 +117,52 @@ def decode_workbook(data: bytes) -> list[tuple[str, int, int, str | None]]:
     return out
 
 
+def _with_left_out_cells(df: pd.DataFrame, heads: pd.DataFrame) -> pd.DataFrame:
+    """Add an empty cell wherever a data row has none under a header.
+
+    Rows of a single cell are footnotes and stay as they are.
+    """
+    size = df[df["row_idx"] > HEADER_ROW].groupby(["sheet", "row_idx"]).size()
+    rows = size[size > 1].index.to_frame(index=False)
+    grid = rows.merge(heads.loc[heads["header"].notna(), ["sheet", "col_idx"]], on="sheet")
+    return df.merge(grid, on=["sheet", "row_idx", "col_idx"], how="outer")
+
+
 def _rows_of_file(rel_path: str, data: bytes) -> pd.DataFrame:
     parts = rel_path.split("/")
     company = parts[-2] if len(parts) >= 2 else None
     try:
         cells = decode_workbook(data)
-    except (zipfile.BadZipFile, KeyError, ET.ParseError):
+    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, IndexError, ValueError, RuntimeError, ET.ParseError):
         return pd.DataFrame({"file_path": [rel_path], "company_code": [company], "sheet": [None], "row_idx": [None],
                              "col_idx": [None], "header": [None], "value": [data.decode("utf-8", errors="replace")]})
     df = pd.DataFrame(cells, columns=["sheet", "row_idx", "col_idx", "value"])
     heads = df[df["row_idx"] == HEADER_ROW][["sheet", "col_idx", "value"]].rename(columns={"value": "header"})
-    df = df.merge(heads, on=["sheet", "col_idx"], how="left")
+    df = _with_left_out_cells(df, heads).merge(heads, on=["sheet", "col_idx"], how="left")
     df.loc[df["row_idx"] <= HEADER_ROW, "header"] = None
     df.insert(0, "company_code", company)
     df.insert(0, "file_path", rel_path)
-    return df[[f.name for f in REPORT_CELLS.fields]]
+    df = df[[f.name for f in REPORT_CELLS.fields]].astype({"header": object, "value": object})
+    return df.where(df.notna(), None)
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Cells of every file in a table of ``file_path`` and ``content`` (the bytes, null for an empty file)."""
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["file_path"], pdf["content"]):
+                out = _rows_of_file(path, bytes(content or b""))
+                yield out.astype({"row_idx": "Int32", "col_idx": "Int32"})
 
-def _bare(path: str) -> str:
-    """A path without its URI scheme and leading slashes, for prefix comparison."""
-    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path).lstrip("/")
+    return files.select("file_path", "content").mapInPandas(run, REPORT_CELLS)
 
 
 def scan_workbooks(spark: SparkSession, root: str, pattern: str = "*.xlsx") -> DataFrame:
     """Decode every workbook under ``root`` into cells (file paths relative to ``root``)."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).load(root)
-    prefix = _bare(root.rstrip("/"))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                bare = _bare(path)
-                rel = bare[len(prefix):].lstrip("/") if bare.startswith(prefix) else bare
-                out = _rows_of_file(rel, bytes(content))
-                out["row_idx"] = out["row_idx"].astype("Int32")
-                out["col_idx"] = out["col_idx"].astype("Int32")
-                yield out
-
-    return files.select("path", "content").mapInPandas(run, REPORT_CELLS)
+    scheme = r"^([A-Za-z][A-Za-z0-9+.-]*:)?/*"
+    prefix = re.sub(scheme, "", root.rstrip("/"))
+    bare = F.regexp_replace("path", scheme, "")
+    inside = F.ltrim(F.substring(bare, F.lit(len(prefix) + 1), F.length(bare)), F.lit("/"))
+    return decode_files(files.select(F.when(F.startswith(bare, F.lit(prefix)), inside).otherwise(bare).alias("file_path"), "content"))
