@@ -179,3 +179,19 @@ def test_holdout_values_do_not_change_the_fit(spark):
     a = P.fit_models(_frame(spark, {"A": good}), ["company_code"], 6).where("target = 'volume'").first()["params"]
     b = P.fit_models(_frame(spark, {"A": changed}), ["company_code"], 6).where("target = 'volume'").first()["params"]
     assert a == b
+
+
+@pytest.mark.parametrize("trend,damped,seasonal", [("mul", False, "mul"), ("add", True, "mul"), ("mul", True, "add")])
+def test_multiplicative_smoothing_fits_its_start(trend, damped, seasonal):
+    rng = np.random.default_rng(4)
+    y = planted(72) * np.exp(rng.normal(size=72) * 0.03)
+    found = HW.fit(y, trend, damped, seasonal, 12)
+    level, slope, season = HW._heuristic_init(y, 12, trend, seasonal)
+    points = rng.random((3000, 3)).T
+    phi = rng.uniform(0.8, 0.995, 3000) if damped else np.ones(3000)
+    rule_of_thumb = HW._sum_of_squares(HW._run(y, *points, phi, trend, seasonal, 12, level, slope, season)[0]).min()
+    assert found.sse < 0.95 * rule_of_thumb
+    for _ in range(10):
+        states = np.r_[level, slope, season] * rng.uniform(0.95, 1.05, 14)
+        other, _x = HW._fit_together(y, np.r_[rng.random(3), 0.9 if damped else 1.0], states, trend, damped, seasonal, 12)
+        assert found.sse <= 1.01 * other
