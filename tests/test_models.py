@@ -195,3 +195,18 @@ def test_multiplicative_smoothing_fits_its_start(trend, damped, seasonal):
         states = np.r_[level, slope, season] * rng.uniform(0.95, 1.05, 14)
         other, _x = HW._fit_together(y, np.r_[rng.random(3), 0.9 if damped else 1.0], states, trend, damped, seasonal, 12)
         assert found.sse <= 1.01 * other
+
+
+def test_forms_are_fitted_side_by_side(monkeypatch):
+    passes = []
+    one_pass = HW._recursion
+    monkeypatch.setattr(HW, "_recursion", lambda *a: passes.append(1) or one_pass(*a))
+    y = np.abs(planted(60)) + 1
+    forms = [("add", damped, "mul", m) for damped in (False, True) for m in (6, 12)] + [("add", False, "add", 12), ("add", False, "add", 40)]
+    together = HW.fit_forms(y, forms)
+    n = len(passes)
+    assert isinstance(together.pop(), ValueError)  # fewer than two cycles
+    for form, fit in zip(forms, together):
+        alone = HW.fit(y, *form)
+        assert fit.sse == pytest.approx(alone.sse, rel=1e-9) and fit.forecast(13) == pytest.approx(alone.forecast(13), rel=1e-6)
+    assert n < 0.7 * (len(passes) - n)
