@@ -3,7 +3,8 @@
 A piece of text starts as a doubly linked list of byte symbols. A priority
 queue holds the merge rank of every neighbouring pair; the lowest rank (the
 leftmost on ties) merges first, entries whose pair has changed meanwhile are
-skipped, and the two new neighbouring pairs join the queue. Decoding
+skipped, and the two new neighbouring pairs join the queue. A short piece needs
+no queue: its lowest rank is looked up before every merge. Decoding
 concatenates the vocabulary's strings.
 """
 
@@ -29,6 +30,10 @@ PIECES = regex.compile(
 EDGE_SPACE = regex.compile(r"^\p{White_Space}|\p{White_Space}$")
 #: Bytes, about, that a task's memory of pieces and that of words may take; beyond it the memory starts anew.
 REMEMBERED = 150 << 20
+#: Pieces up to this many bytes are searched anew for every merge, which is faster than a queue.
+SHORT = 32
+#: Stands for the rank of a pair that doesn't merge; higher than any rank.
+NO_RANK = 1 << 31
 
 
 class Memory(dict):
@@ -67,7 +72,7 @@ class Vocabulary:
             left, right = pair if isinstance(pair, list) else pair.split(" ")
             self.rank[ids[left] << 32 | ids[right]] = rank
             self.merged.append(ids[left + right])
-        self.first = [self.rank.get(a << 32 | b, -1) for a in self.start for b in self.start]
+        self.first = [self.rank.get(a << 32 | b, NO_RANK) for a in self.start for b in self.start]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.strings = [b""] * (1 + max([*ids.values(), *self.special.values()]))
@@ -78,13 +83,30 @@ class Vocabulary:
         self.pieces = Memory()
         self.known = Memory()
 
+    def merge_short(self, piece: bytes) -> list[int]:
+        """Token ids of a short piece."""
+        rank, merged, first = self.rank.get, self.merged, self.first
+        ids = [self.start[b] for b in piece]
+        now = [first[a << 8 | b] for a, b in zip(piece, piece[1:])]  # rank of the pair that starts at each symbol
+        while now and (r := min(now)) != NO_RANK:
+            i = now.index(r)
+            ids[i] = new = merged[r]
+            del ids[i + 1], now[i]
+            if i < len(now):
+                now[i] = rank(new << 32 | ids[i + 1], NO_RANK)
+            if i:
+                now[i - 1] = rank(ids[i - 1] << 32 | new, NO_RANK)
+        return ids
+
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
+        if len(piece) <= SHORT:
+            return self.merge_short(piece)
         rank, merged, first = self.rank, self.merged, self.first
         ids = [self.start[b] for b in piece]
         n = len(ids)
         now = [first[a << 8 | b] for a, b in zip(piece, piece[1:])]  # rank of the pair that starts at each symbol
-        queue = [r << 32 | i for i, r in enumerate(now) if r >= 0]
+        queue = [r << 32 | i for i, r in enumerate(now) if r != NO_RANK]
         if not queue:
             return ids
         heapq.heapify(queue)

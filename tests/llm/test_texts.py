@@ -281,3 +281,17 @@ def test_memories_are_bounded_by_the_size_of_their_texts(monkeypatch):
     for i in range(50):
         lengths.total(f"{i}".encode() * 1000)
     assert len(lengths) < 20
+
+
+def test_short_and_long_pieces_merge_alike(monkeypatch):
+    import random
+
+    from tambo.llm import bpe
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = bpe.Vocabulary(file.read())
+    draw = random.Random(3)
+    pieces = [b"a", b"aaaaaaa", b"\xc3\xb1\xc3\xb1", *(bytes(draw.choices(b" aeinorst", k=draw.randint(2, bpe.SHORT))) for _ in range(3000))]
+    short = [vocabulary.merge(p) for p in pieces]
+    monkeypatch.setattr(bpe, "SHORT", 0)
+    assert short == [vocabulary.merge(p) for p in pieces]
